@@ -13,6 +13,7 @@ import duckdb
 
 def duck(root: str):
     con = duckdb.connect()
+    con.execute("SET enable_progress_bar = false")
     for path in glob.glob(os.path.join(root, "*.parquet")):
         name = os.path.basename(path)[: -len(".parquet")]
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
