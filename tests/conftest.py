@@ -32,3 +32,8 @@ def sf001(data_root):
 def odd(data_root):
     return os.path.join(os.path.dirname(data_root.rstrip("/")), "odd") \
         if not os.path.isdir(os.path.join(data_root, "odd")) else os.path.join(data_root, "odd")
+
+
+@pytest.fixture(scope="session")
+def sf01(data_root):
+    return os.path.join(data_root, "sf0.1")
