@@ -39,3 +39,24 @@ def md5_bucket(col: str | Column, seed: int = 42) -> Column:
 
 def safe_div(num: Column, den: Column) -> Column:
     return F.try_divide(num, den)
+
+
+def sigmoid(z: Column) -> Column:
+    """Logistic function, computed stably for large negative inputs."""
+    return F.when(z >= 0, 1.0 / (1.0 + F.exp(-z))).otherwise(F.exp(z) / (1.0 + F.exp(z)))
+
+
+def logsumexp(a: Column) -> Column:
+    """``log(sum(exp(a)))`` of an array, shifted by its maximum; NULL for an empty array."""
+    m = F.array_max(a)
+    return F.when(F.size(a) > 0, m + F.log(F.aggregate(a, F.lit(0.0), lambda s, v: s + F.exp(v - m))))
+
+
+def softmax(a: Column) -> Column:
+    lse = logsumexp(a)
+    return F.transform(a, lambda v: F.exp(v - lse))
+
+
+def argmax(a: Column) -> Column:
+    """0-based position of the largest value (the first on ties); NULL for an empty array."""
+    return F.when(F.size(a) > 0, F.array_position(a, F.array_max(a)) - 1)
