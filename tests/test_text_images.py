@@ -105,3 +105,10 @@ def test_images_prepare_and_augment(spark, sf001):
     again = images.augment_images_df(imgs, copies=2).collect()
     assert sorted((r["image_id"], r["copy"], tuple(r["pixels"])) for r in aug) == \
         sorted((r["image_id"], r["copy"], tuple(r["pixels"])) for r in again)
+
+
+def test_text_classifier_scores_documents_without_text(spark, odd):
+    preds = text.text_quality_classifier(spark, odd)
+    docs = text.labelled_documents(read_table(spark, odd, "documents"), read_table(spark, odd, "labels"))
+    assert preds.count() == docs.filter("split = 'test'").count()
+    assert preds.filter("probability < 0 or probability > 1 or probability is null").count() == 0
