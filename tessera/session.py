@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -60,5 +61,4 @@ def checkpoint_dir(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh sub-folder of the checkpoint folder for one job's outputs."""
     root = checkpoint_dir(spark)
-    path = os.path.join(root, f"{name}-{next(tempfile._get_candidate_names())}")
-    return path
+    return os.path.join(root, f"{name}-{uuid.uuid4().hex}")
