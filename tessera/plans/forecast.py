@@ -23,6 +23,8 @@ from tessera.operators import linear
 from tessera.operators.encoding import multi_hot_codes
 from tessera.sources.tables import WEATHER_TEXT_COLUMNS, read_table
 
+MAX_WEATHER_CODES = 1_000
+
 NUMERIC_WEATHER = [c for c in WEATHER_TEXT_COLUMNS if c != "codesum"]
 TEMPERATURES = ["tmax", "tmin", "tavg", "dewpoint"]
 SERIES_KEYS = ["store_nbr", "item_nbr"]
@@ -810,7 +812,11 @@ def forecast_prep_df(sales: DataFrame, stations: DataFrame, weather: DataFrame)
         "daylight_minutes": (hhmm_minutes("sunset") - hhmm_minutes("sunrise")).cast("double"),
     })
     codes = weather_code_flags_df(weather)
-    code_list = sorted(r[0] for r in codes.select("code").distinct().collect())
+    # Weather codes are a short fixed vocabulary; the cap guards the pivot's width.
+    code_rows = codes.select("code").distinct().limit(MAX_WEATHER_CODES + 1).collect()
+    if len(code_rows) > MAX_WEATHER_CODES:
+        raise ValueError("too many distinct weather codes to pivot into columns")
+    code_list = sorted(r[0] for r in code_rows)
     flags = (codes.groupBy("station_nbr", "date").pivot("code", code_list).agg(F.lit(1))
              .na.fill(0, subset=code_list) if code_list else None)
     if flags is not None:
