@@ -47,26 +47,35 @@ def range_check(df: DataFrame, cols: list[str], lo: float = -1.0, hi: float = 1.
     return per.select("s.*").withColumn("out_of_range", (F.col("min") < lo) | (F.col("max") > hi))
 
 
+def _join_on_keys(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
+    """Inner join on ``keys`` where NULL matches NULL (a NULL group is still a group)."""
+    r = right.select(*[F.col(k).alias(f"__k_{k}") for k in keys], *[c for c in right.columns if c not in keys])
+    cond = [left[k].eqNullSafe(r[f"__k_{k}"]) for k in keys]
+    return left.join(r, cond).drop(*[f"__k_{k}" for k in keys])
+
+
 def box_stats(df: DataFrame, col: str, by: list[str] | None = None) -> DataFrame:
-    """Linearly interpolated quartiles, IQR and whiskers (the farthest points within 1.5 IQR)."""
+    """Linearly interpolated quartiles, IQR and whiskers (the farthest points within 1.5 IQR).
+
+    One aggregation finds the quartiles per group; a second pass over the rows, joined
+    to those per-group numbers, finds the whiskers and counts the points beyond them.
+    """
     by = by or []
     if not by:
         # One group: attach a constant key so the fences join like the grouped case.
-        df = df.withColumn("__all", F.lit(0))
-        return box_stats(df, col, ["__all"]).drop("__all")
+        return box_stats(df.withColumn("__all", F.lit(0)), col, ["__all"]).drop("__all")
     x = F.col(col).cast("double")
     quart = df.groupBy(*by).agg(F.percentile(x, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("q"),
                                 F.count(x).alias("n"))
     quart = quart.select(*by, "n", F.col("q")[0].alias("q1"), F.col("q")[1].alias("median"),
                          F.col("q")[2].alias("q3")).withColumn("iqr", F.col("q3") - F.col("q1"))
-    fences = df.select(*by, x.alias("__x")).join(F.broadcast(quart), by) if by == ["__all"] else \
-        df.select(*by, x.alias("__x")).join(quart, by)
+    fences = _join_on_keys(df.select(*by, x.alias("__x")), quart.select(*by, "q1", "q3", "iqr"), by)
     inside = (F.col("__x") >= F.col("q1") - 1.5 * F.col("iqr")) & (F.col("__x") <= F.col("q3") + 1.5 * F.col("iqr"))
     whiskers = fences.groupBy(*by).agg(
         F.min(F.when(inside, F.col("__x"))).alias("lower_whisker"),
         F.max(F.when(inside, F.col("__x"))).alias("upper_whisker"),
-        F.count_if(~inside).alias("outliers"))
-    return quart.join(whiskers, by)
+        F.count_if(F.col("__x").isNotNull() & ~inside).alias("outliers"))
+    return _join_on_keys(quart, whiskers, by)
 
 
 def histogram(df: DataFrame, col: str, bins: int = 10) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.dates import parse_dmy
 from tessera.operators.encoding import fit_categories
+from tessera.operators.profile import box_stats
 from tessera.session import scratch_path
 from tessera.sources.tables import SCHEMAS, read_table
 
@@ -602,3 +603,36 @@ FROM purchases p WHERE EXISTS (SELECT 1 FROM shoppers s WHERE s.customer_id = p.
 """
 
 PURCHASES_SCHEMA = SCHEMAS["purchases"]
+
+
+# --------------------------------------------------------------------------- price distribution
+
+
+def price_box_stats_df(purchases: DataFrame) -> DataFrame:
+    """List-price quartiles, IQR, whiskers and outlier count per product line (NULL line included)."""
+    stats = box_stats(purchases.select("product_line", "list_price"), "list_price", ["product_line"])
+    return stats.select("product_line", "n", "q1", "median", "q3", "iqr", "lower_whisker", "upper_whisker",
+                        "outliers")
+
+
+def price_box_stats(spark: SparkSession, root: str) -> DataFrame:
+    return price_box_stats_df(read_table(spark, root, "purchases"))
+
+
+PRICE_BOX_STATS_SQL = """
+WITH q AS (
+  SELECT product_line, count(list_price) AS n,
+         quantile_cont(list_price::DOUBLE, 0.25) AS q1, quantile_cont(list_price::DOUBLE, 0.5) AS median,
+         quantile_cont(list_price::DOUBLE, 0.75) AS q3
+  FROM purchases GROUP BY product_line),
+f AS (
+  SELECT p.product_line, p.list_price::DOUBLE AS x,
+         p.list_price::DOUBLE BETWEEN q.q1 - 1.5 * (q.q3 - q.q1) AND q.q3 + 1.5 * (q.q3 - q.q1) AS inside
+  FROM purchases p JOIN q ON p.product_line IS NOT DISTINCT FROM q.product_line)
+SELECT q.product_line, q.n, q.q1, q.median, q.q3, q.q3 - q.q1 AS iqr,
+       w.lower_whisker, w.upper_whisker, w.outliers
+FROM q JOIN (
+  SELECT product_line, min(x) FILTER (WHERE inside) AS lower_whisker, max(x) FILTER (WHERE inside) AS upper_whisker,
+         count(*) FILTER (WHERE x IS NOT NULL AND NOT inside) AS outliers
+  FROM f GROUP BY product_line) w ON q.product_line IS NOT DISTINCT FROM w.product_line
+"""

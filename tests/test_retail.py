@@ -24,6 +24,7 @@ CASES = [
     ("shopper_encoded_features", retail.shopper_encoded_features, retail.SHOPPER_ENCODED_FEATURES_SQL),
     ("retail_constraint_report", retail.retail_constraint_report, retail.RETAIL_CONSTRAINT_REPORT_SQL),
     ("retail_ingest", retail.retail_ingest, retail.RETAIL_INGEST_SQL),
+    ("price_box_stats", retail.price_box_stats, retail.PRICE_BOX_STATS_SQL),
 ]
 
 
