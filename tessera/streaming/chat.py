@@ -1,18 +1,15 @@
 """Structured Streaming jobs over the chat event log.
 
-All sinks use ``foreachBatch`` and write *versioned snapshots*: micro-batch ``b``
-reads the version left by batch ``b - 1`` and writes version ``b``.  A batch that
-is replayed after a failure (Spark replays the same rows under the same batch
-id) therefore rebuilds the same version, so restarts neither lose nor double
-anything.  Event tables are appended one folder per batch id, overwritten on
-replay.  A plain Parquet folder has no MERGE; on a table format with MERGE
-(Delta, Iceberg) the same batch functions become in-place upserts.
+A source is the table's own path: one Parquet file, or a folder that part files arrive in.
+Every micro-batch writes only its own partial result, in a folder named by the batch id. A batch
+that is replayed after a failure overwrites that folder, so restarts neither lose nor double
+anything. Readers combine the partial results. No folder is ever listed by the driver and
+no table is rewritten, so the work grows with the events alone and any shared storage will do.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import os
 import time
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,54 +18,22 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tessera.plans import chat
 from tessera.session import scratch_path
-from tessera.sources.tables import SCHEMAS
+from tessera.sources.tables import SCHEMAS, read_table, table_path
 
-EVENTS_GLOB = "chat_actions*.parquet"
 
+def _write_part(df: DataFrame, path: str, batch_id: int) -> None:
+    """Store one batch's partial result; a replay replaces it."""
+    df.write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
 
-# --------------------------------------------------------------------------- versioned folders
 
+def _parts(spark: SparkSession, path: str) -> DataFrame:
+    """The partial results of all batches."""
+    return spark.read.parquet(path).drop("batch")
 
-def _versions(path: str, prefix: str = "v=") -> list[int]:
-    if not os.path.isdir(path):
-        return []
-    out = []
-    for name in os.listdir(path):
-        if name.startswith(prefix) and os.path.exists(os.path.join(path, name, "_SUCCESS")):
-            out.append(int(name[len(prefix):]))
-    return sorted(out)
 
-
-def _version_before(path: str, batch_id: int) -> int | None:
-    older = [v for v in _versions(path) if v < batch_id]
-    return older[-1] if older else None
-
-
-def latest_version(spark: SparkSession, path: str) -> DataFrame:
-    """Read the newest committed snapshot of a versioned folder."""
-    versions = _versions(path)
-    if not versions:
-        raise FileNotFoundError(f"no committed version under {path}")
-    return spark.read.parquet(os.path.join(path, f"v={versions[-1]}"))
-
-
-def _write_version(df: DataFrame, path: str, batch_id: int) -> None:
-    df.write.mode("overwrite").parquet(os.path.join(path, f"v={batch_id}"))
-
-
-def _events_upto(spark: SparkSession, events_dir: str, batch_id: int) -> DataFrame:
-    """Events appended by batches up to and including ``batch_id``."""
-    return spark.read.schema(SCHEMAS["chat_actions"]).parquet(events_dir).filter(F.col("batch") <= batch_id).drop("batch")
-
-
-def _append_events(batch: DataFrame, events_dir: str, batch_id: int) -> None:
-    batch.write.mode("overwrite").parquet(os.path.join(events_dir, f"batch={batch_id}"))
-
-
-def action_stream(spark: SparkSession, source_dir: str, glob: str = EVENTS_GLOB, files_per_trigger: int = 1) -> DataFrame:
-    """The chat event log as a stream, one or more files per micro-batch, with an explicit schema."""
-    return (spark.readStream.schema(SCHEMAS["chat_actions"]).option("pathGlobFilter", glob)
-            .option("maxFilesPerTrigger", files_per_trigger).parquet(source_dir))
+def action_stream(spark: SparkSession, source: str, files_per_trigger: int = 64) -> DataFrame:
+    """The chat event log at ``source`` as a stream, with an explicit schema."""
+    return spark.readStream.schema(SCHEMAS["chat_actions"]).option("maxFilesPerTrigger", files_per_trigger).parquet(source)
 
 
 def _run(query_builder, checkpoint: str, available_now: bool = True, processing_time: str | None = None) -> StreamingQuery:
@@ -80,41 +45,34 @@ def _run(query_builder, checkpoint: str, available_now: bool = True, processing_
 # --------------------------------------------------------------------------- ingest and user registry
 
 
-def merge_registry(registry: DataFrame, batch: DataFrame) -> DataFrame:
-    """Register unseen users with the earliest timestamp seen; known users keep first_seen."""
-    firsts = batch.groupBy("user_id").agg(F.min("timestamp").alias("batch_first"))
-    return (registry.join(firsts, "user_id", "full")
-            .select("user_id",
-                    F.when(F.col("registered_before"), F.col("first_seen"))
-                    .otherwise(F.least("first_seen", "batch_first")).alias("first_seen"),
-                    F.coalesce("registered_before", F.lit(False)).alias("registered_before")))
+def ingest_actions(spark: SparkSession, source: str, out_dir: str, files_per_trigger: int = 64) -> StreamingQuery:
+    """Append events to ``out_dir/events`` and each batch's first event per user to ``out_dir/firsts``."""
+    def first_seen(events: DataFrame) -> DataFrame:
+        return events.groupBy("user_id").agg(F.min("timestamp").alias("seen"))
 
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        _write_part(batch, f"{out_dir}/events", batch_id)
+        _write_part(first_seen(batch), f"{out_dir}/firsts", batch_id)
 
-def ingest_actions(spark: SparkSession, source_dir: str, users: DataFrame, out_dir: str,
-                   glob: str = EVENTS_GLOB, files_per_trigger: int = 1) -> StreamingQuery:
-    """Append events to ``out_dir/events`` and keep ``out_dir/registry`` current."""
-    events_dir = os.path.join(out_dir, "events")
-    registry_dir = os.path.join(out_dir, "registry")
-    if not _versions(registry_dir):
-        seed = users.select("user_id", "first_seen", F.lit(True).alias("registered_before"))
-        _write_version(seed, registry_dir, -1)
+    nothing = spark.createDataFrame([], SCHEMAS["chat_actions"])
+    handle(nothing, -1)
+    return _run(action_stream(spark, source, files_per_trigger).writeStream.foreachBatch(handle), f"{out_dir}/_checkpoint_ingest")
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        _append_events(batch, events_dir, batch_id)
-        prev = spark.read.parquet(os.path.join(registry_dir, f"v={_version_before(registry_dir, batch_id)}"))
-        _write_version(merge_registry(prev, batch), registry_dir, batch_id)
 
-    return _run(action_stream(spark, source_dir, glob, files_per_trigger).writeStream.foreachBatch(handle),
-                os.path.join(out_dir, "_checkpoint_ingest"))
+def user_registry(spark: SparkSession, users: DataFrame, out_dir: str) -> DataFrame:
+    """All users: registered ones keep their first_seen, others take their earliest ingested event."""
+    firsts = _parts(spark, f"{out_dir}/firsts").groupBy("user_id").agg(F.min("seen").alias("seen"))
+    known = users.select("user_id", "first_seen", F.lit(True).alias("known"))
+    return known.join(firsts, "user_id", "full").select(
+        "user_id", F.when(F.col("known"), F.col("first_seen")).otherwise(F.col("seen")).alias("first_seen"),
+        F.coalesce("known", F.lit(False)).alias("registered_before"))
 
 
 def chat_ingest_stream(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Run the ingest stream over the event log to completion; return the user registry."""
     out_dir = out_dir or scratch_path(spark, "chat-ingest")
-    users = spark.read.schema(SCHEMAS["chat_users"]).parquet(os.path.join(root, "chat_users.parquet"))
-    q = ingest_actions(spark, root, users, out_dir)
-    q.awaitTermination()
-    return latest_version(spark, os.path.join(out_dir, "registry"))
+    ingest_actions(spark, table_path(root, "chat_actions"), out_dir).awaitTermination()
+    return user_registry(spark, read_table(spark, root, "chat_users"), out_dir)
 
 
 CHAT_INGEST_STREAM_SQL = """
@@ -127,86 +85,41 @@ FROM chat_users u FULL JOIN (SELECT user_id, min(timestamp) AS f FROM chat_actio
 # --------------------------------------------------------------------------- hourly statistics
 
 
-def merge_hourly_stats(current: DataFrame, batch: DataFrame) -> DataFrame:
-    """Add a batch's per-(user, hour) counts to the table: counts are additive, so late
-    rows land in their own hour and nothing is dropped."""
-    keys = ["user_id", "hour"]
-    counts = ["action_count", "questions_count", "answers_count", "errors_count"]
-    return (current.unionByName(chat.hourly_action_stats_df(batch)).groupBy(*keys)
-            .agg(*[F.sum(c).cast("long").alias(c) for c in counts]))
-
+def hourly_stats_stream_to(spark: SparkSession, source: str, out_dir: str, files_per_trigger: int = 64) -> StreamingQuery:
+    """Store each batch's counts per user and hour below ``out_dir/hourly_stats``."""
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        _write_part(chat.hourly_action_stats_df(batch), f"{out_dir}/hourly_stats", batch_id)
 
-def hourly_stats_stream_to(spark: SparkSession, source_dir: str, out_dir: str,
-                           glob: str = EVENTS_GLOB, files_per_trigger: int = 1) -> StreamingQuery:
-    stats_dir = os.path.join(out_dir, "hourly_stats")
-    if not _versions(stats_dir):
-        empty = chat.hourly_action_stats_df(spark.createDataFrame([], SCHEMAS["chat_actions"]))
-        _write_version(empty, stats_dir, -1)
+    handle(spark.createDataFrame([], SCHEMAS["chat_actions"]), -1)
+    return _run(action_stream(spark, source, files_per_trigger).writeStream.foreachBatch(handle), f"{out_dir}/_checkpoint_hourly")
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        prev = spark.read.parquet(os.path.join(stats_dir, f"v={_version_before(stats_dir, batch_id)}"))
-        _write_version(merge_hourly_stats(prev, batch), stats_dir, batch_id)
 
-    return _run(action_stream(spark, source_dir, glob, files_per_trigger).writeStream.foreachBatch(handle),
-                os.path.join(out_dir, "_checkpoint_hourly"))
+def current_hourly_stats(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Counts per user and hour over all batches; late events add to their own hour."""
+    counts = ["action_count", "questions_count", "answers_count", "errors_count"]
+    return _parts(spark, f"{out_dir}/hourly_stats").groupBy("user_id", "hour").agg(*[F.sum(c).cast("long").alias(c) for c in counts])
 
 
 def hourly_stats_stream(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Run the hourly statistics stream over the event log to completion."""
     out_dir = out_dir or scratch_path(spark, "hourly-stats")
-    hourly_stats_stream_to(spark, root, out_dir).awaitTermination()
-    return latest_version(spark, os.path.join(out_dir, "hourly_stats"))
+    hourly_stats_stream_to(spark, table_path(root, "chat_actions"), out_dir).awaitTermination()
+    return current_hourly_stats(spark, out_dir)
 
 
 # --------------------------------------------------------------------------- question/answer pairs
 
 
-def recompute_pairs(all_events: DataFrame, batch: DataFrame, previous_pairs: DataFrame) -> DataFrame:
-    """Pairs after a batch of (possibly late) events.
-
-    For each user in the batch, let ``t`` be the batch's earliest event of that user
-    and ``c`` the user's latest event time before ``t``.  A pair whose question is
-    before ``c`` has its answer at or before ``c``, so no new event can fall between
-    them; only pairs with questions at or after ``c`` can change, and they are
-    recomputed from the user's events at or after ``c``.
-    """
-    starts = batch.groupBy("user_id").agg(F.min("timestamp").alias("t_min"))
-    before = (all_events.join(starts, "user_id").filter(F.col("timestamp") < F.col("t_min"))
-              .groupBy("user_id").agg(F.max("timestamp").alias("cutoff")))
-    cutoffs = starts.join(before, "user_id", "left").select("user_id", "cutoff")
-    region = (all_events.join(cutoffs, "user_id")
-              .filter(F.col("cutoff").isNull() | (F.col("timestamp") >= F.col("cutoff"))).drop("cutoff"))
-    fresh = (chat.qa_pairs_df(region).join(cutoffs, "user_id")
-             .filter(F.col("cutoff").isNull() | (F.col("question_time") >= F.col("cutoff"))).drop("cutoff"))
-    touched = cutoffs.withColumn("__touched", F.lit(True))
-    kept = (previous_pairs.join(touched, "user_id", "left")
-            .filter(F.col("__touched").isNull()
-                    | (F.col("cutoff").isNotNull() & (F.col("question_time") < F.col("cutoff"))))
-            .drop("cutoff", "__touched"))
-    return kept.unionByName(fresh)
-
-
-def qa_pairs_stream_to(spark: SparkSession, source_dir: str, out_dir: str,
-                       glob: str = EVENTS_GLOB, files_per_trigger: int = 1) -> StreamingQuery:
-    events_dir = os.path.join(out_dir, "events")
-    pairs_dir = os.path.join(out_dir, "qa_pairs")
-    if not _versions(pairs_dir):
-        _write_version(chat.qa_pairs_df(spark.createDataFrame([], SCHEMAS["chat_actions"])), pairs_dir, -1)
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        _append_events(batch, events_dir, batch_id)
-        all_events = _events_upto(spark, events_dir, batch_id)
-        batch_rows = spark.read.parquet(os.path.join(events_dir, f"batch={batch_id}"))
-        prev = spark.read.parquet(os.path.join(pairs_dir, f"v={_version_before(pairs_dir, batch_id)}"))
-        _write_version(recompute_pairs(all_events, batch_rows, prev), pairs_dir, batch_id)
-
-    return _run(action_stream(spark, source_dir, glob, files_per_trigger).writeStream.foreachBatch(handle),
-                os.path.join(out_dir, "_checkpoint_pairs"))
+def current_pairs(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Pairs among all events ingested below ``out_dir``; a late event may undo a pair."""
+    return chat.qa_pairs_df(_parts(spark, f"{out_dir}/events"))
 
 
 def qa_pairs_stream(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Ingest the event log as a stream and pair its questions with answers."""
     out_dir = out_dir or scratch_path(spark, "qa-pairs")
-    qa_pairs_stream_to(spark, root, out_dir).awaitTermination()
-    return latest_version(spark, os.path.join(out_dir, "qa_pairs"))
+    ingest_actions(spark, table_path(root, "chat_actions"), out_dir).awaitTermination()
+    return current_pairs(spark, out_dir)
 
 
 # --------------------------------------------------------------------------- analytics refresh
@@ -220,7 +133,7 @@ def refresh_once(spark: SparkSession, events: DataFrame, users: DataFrame, targe
     so a question answered inside the window gets its latency however long it waited.
 
     Rows of the window replace rows with the same key; the rest of the table is kept.
-    Replaying a refresh with the same ``now`` and version writes the same snapshot.
+    Versions count up from 0. Replaying a refresh with the same ``now`` and version writes the same snapshot.
     """
     lo, hi = F.lit(now - lookback).cast("timestamp_ntz"), F.lit(now).cast("timestamp_ntz")
     in_window = events.filter((F.col("timestamp") >= lo) & (F.col("timestamp") <= hi))
@@ -234,42 +147,39 @@ def refresh_once(spark: SparkSession, events: DataFrame, users: DataFrame, targe
     recent = in_window.unionByName(edge)
     rows = chat.analytics_rows(recent, users)
     keys = ["user_id", "timestamp", "action_type"]
-    prev_v = _version_before(target_dir, version)
-    if prev_v is None:
-        merged = rows
-    else:
-        prev = spark.read.parquet(os.path.join(target_dir, f"v={prev_v}"))
-        merged = prev.join(rows.select(*keys), keys, "left_anti").unionByName(rows)
-    _write_version(merged, target_dir, version)
-    return spark.read.parquet(os.path.join(target_dir, f"v={version}"))
+    merged = rows
+    if version:
+        before = spark.read.parquet(f"{target_dir}/v={version - 1}")
+        merged = before.join(rows.select(*keys), keys, "left_anti").unionByName(rows)
+    merged.write.mode("overwrite").parquet(f"{target_dir}/v={version}")
+    return spark.read.parquet(f"{target_dir}/v={version}")
 
 
 def refresh_analytics_stream(spark: SparkSession, source_dir: str, users: DataFrame, out_dir: str,
                              interval: str = "300 seconds", lookback: dt.timedelta = dt.timedelta(hours=24),
-                             clock=None, glob: str = EVENTS_GLOB) -> StreamingQuery:
+                             clock=None) -> StreamingQuery:
     """Every ``interval``: append new events, then refresh the last ``lookback`` of the table.
 
     ``clock`` gives the refresh time (wall clock by default); the batch id is the version.
     """
-    events_dir = os.path.join(out_dir, "events")
-    target = os.path.join(out_dir, "analytics")
+    events_dir, target = f"{out_dir}/events", f"{out_dir}/analytics"
     clock = clock or (lambda: dt.datetime.utcnow().replace(microsecond=0))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        _append_events(batch, events_dir, batch_id)
-        refresh_once(spark, _events_upto(spark, events_dir, batch_id), users, target, clock(), batch_id, lookback)
+        _write_part(batch, events_dir, batch_id)
+        refresh_once(spark, _parts(spark, events_dir), users, target, clock(), batch_id, lookback)
 
-    return _run(action_stream(spark, source_dir, glob, files_per_trigger=1000).writeStream.foreachBatch(handle),
-                os.path.join(out_dir, "_checkpoint_refresh"), processing_time=interval)
+    return _run(action_stream(spark, source_dir, files_per_trigger=1000).writeStream.foreachBatch(handle),
+                f"{out_dir}/_checkpoint_refresh", processing_time=interval)
 
 
-def monitor_freshness(spark: SparkSession, stats_dir: str, poll_seconds: int = 60, iterations: int | None = None,
+def monitor_freshness(spark: SparkSession, out_dir: str, poll_seconds: int = 60, iterations: int | None = None,
                       now_fn=None, report=print) -> None:
     """Poll the hourly statistics every ``poll_seconds`` and report their freshness."""
     now_fn = now_fn or (lambda: dt.datetime.utcnow().replace(microsecond=0))
     done = 0
     while iterations is None or done < iterations:
-        report(chat.freshness_df(latest_version(spark, stats_dir), now_fn()).collect())
+        report(chat.freshness_df(current_hourly_stats(spark, out_dir), now_fn()).collect())
         done += 1
         if iterations is None or done < iterations:
             time.sleep(poll_seconds)

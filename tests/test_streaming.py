@@ -36,28 +36,24 @@ def _same(df_a, df_b):
 
 def test_ingest_stream_with_restart(spark, odd):
     src, chunks = _split_log(spark, odd, 4)
-    out = tempfile.mkdtemp(prefix="ingest-")
-    users = read_table(spark, odd, "chat_users")
+    out = "file://" + tempfile.mkdtemp(prefix="ingest-")
     _deliver(src, chunks, 2)
-    stream.ingest_actions(spark, src, users, out).awaitTermination()
+    stream.ingest_actions(spark, src, out, 1).awaitTermination()
     _deliver(src, chunks, 4, 2)  # resume after a stop with more files
-    stream.ingest_actions(spark, src, users, out).awaitTermination()
-    registry = stream.latest_version(spark, os.path.join(out, "registry"))
-    assert_same(registry, odd, stream.CHAT_INGEST_STREAM_SQL)
-    events = spark.read.parquet(os.path.join(out, "events")).drop("batch")
-    _same(events, read_table(spark, odd, "chat_actions"))
+    stream.ingest_actions(spark, src, out, 1).awaitTermination()
+    assert_same(stream.user_registry(spark, read_table(spark, odd, "chat_users"), out), odd, stream.CHAT_INGEST_STREAM_SQL)
+    _same(spark.read.parquet(f"{out}/events").drop("batch"), read_table(spark, odd, "chat_actions"))
 
 
 def test_hourly_stream_equals_batch(spark, odd):
     src, chunks = _split_log(spark, odd, 3)
-    out = tempfile.mkdtemp(prefix="hourly-")
+    out = "file://" + tempfile.mkdtemp(prefix="hourly-")
     _deliver(src, chunks, 1)
     stream.hourly_stats_stream_to(spark, src, out).awaitTermination()
     _deliver(src, chunks, 3, 1)
     stream.hourly_stats_stream_to(spark, src, out).awaitTermination()
-    got = stream.latest_version(spark, os.path.join(out, "hourly_stats"))
-    _same(got.select(*chat.hourly_action_stats_df(read_table(spark, odd, "chat_actions")).columns),
-          chat.hourly_action_stats(spark, odd))
+    want = chat.hourly_action_stats(spark, odd)
+    _same(stream.current_hourly_stats(spark, out).select(*want.columns), want)
 
 
 @pytest.mark.parametrize("which", ["odd", "sf001"])
@@ -66,24 +62,32 @@ def test_pairs_stream_equals_batch(spark, request, which):
     src, chunks = _split_log(spark, root, 4)
     out = tempfile.mkdtemp(prefix="pairs-")
     _deliver(src, chunks, 2)
-    stream.qa_pairs_stream_to(spark, src, out).awaitTermination()
+    stream.ingest_actions(spark, src, out, 1).awaitTermination()
     _deliver(src, chunks, 4, 2)
-    stream.qa_pairs_stream_to(spark, src, out).awaitTermination()
-    got = stream.latest_version(spark, os.path.join(out, "qa_pairs"))
-    _same(got, chat.qa_pairs(spark, root))
+    stream.ingest_actions(spark, src, out, 1).awaitTermination()
+    _same(stream.current_pairs(spark, out), chat.qa_pairs(spark, root))
+
+
+def test_table_stored_as_a_folder_of_part_files(spark, odd):
+    root = tempfile.mkdtemp(prefix="folders-")
+    for name in ("chat_actions", "chat_users"):
+        read_table(spark, odd, name).repartition(3).write.parquet(f"{root}/{name}.parquet")
+    assert_same(stream.chat_ingest_stream(spark, root), odd, stream.CHAT_INGEST_STREAM_SQL)
+    want = chat.hourly_action_stats(spark, odd)
+    _same(stream.hourly_stats_stream(spark, root).select(*want.columns), want)
+    _same(stream.qa_pairs_stream(spark, root), chat.qa_pairs(spark, odd))
 
 
 def test_late_event_removes_pair(spark):
     from tessera.sources.tables import SCHEMAS
     t0 = dt.datetime(2026, 3, 1, 10, 0, 0)
-    first = spark.createDataFrame([(1, 7, t0, "question: x", "DE"), (2, 7, t0 + dt.timedelta(seconds=5), "answer", "DE")],
-                                  SCHEMAS["chat_actions"])
-    late = spark.createDataFrame([(3, 7, t0 + dt.timedelta(seconds=2), "help", "DE")], SCHEMAS["chat_actions"])
-    empty = chat.qa_pairs_df(spark.createDataFrame([], SCHEMAS["chat_actions"]))
-    p1 = stream.recompute_pairs(first, first, empty)
-    assert p1.count() == 1
-    p2 = stream.recompute_pairs(first.unionByName(late), late, p1)
-    assert p2.count() == 0
+    src, out = tempfile.mkdtemp(prefix="late-"), tempfile.mkdtemp(prefix="late-out-")
+    rows = [[(1, 7, t0, "question: x", "DE"), (2, 7, t0 + dt.timedelta(seconds=5), "answer", "DE")],
+            [(3, 7, t0 + dt.timedelta(seconds=2), "help", "DE")]]
+    for part, pairs in zip(rows, (1, 0)):
+        spark.createDataFrame(part, SCHEMAS["chat_actions"]).coalesce(1).write.mode("append").parquet(f"{src}/log")
+        stream.ingest_actions(spark, f"{src}/log", out).awaitTermination()
+        assert stream.current_pairs(spark, out).count() == pairs
 
 
 def test_refresh_windows_reach_batch_table(spark, odd):
