@@ -12,10 +12,15 @@ MISSING_MARKERS = ("M", "m", "-")
 TRACE_MARKERS = ("T", "t")
 
 
+def trimmed(col: str | Column) -> Column:
+    """Text without white space of any kind around it."""
+    return F.btrim(F.col(col) if isinstance(col, str) else col, F.lit(" \t\n\r\f\v"))
+
+
 def convert_numeric(col: str | Column, trace_value: float = 0.0) -> Column:
     """Raw text to double: missing markers NULL, trace markers ``trace_value``,
     plain decimals their value, anything else NULL.  White space is trimmed first."""
-    c = F.trim(F.col(col) if isinstance(col, str) else col)
+    c = trimmed(col)
     return (F.when(c.isin(*MISSING_MARKERS), F.lit(None).cast("double"))
             .when(c.isin(*TRACE_MARKERS), F.lit(float(trace_value)))
             .when(c.rlike(PLAIN_DECIMAL), c.try_cast("double"))
@@ -23,7 +28,7 @@ def convert_numeric(col: str | Column, trace_value: float = 0.0) -> Column:
 
 
 def is_plain_decimal(col: str | Column) -> Column:
-    c = F.trim(F.col(col) if isinstance(col, str) else col)
+    c = trimmed(col)
     return c.rlike(PLAIN_DECIMAL)
 
 

@@ -16,12 +16,12 @@ from pyspark.sql import functions as F
 
 
 def value_counts(df: DataFrame, cols: list[str], normalize: bool = False) -> DataFrame:
-    """Rows per distinct combination of ``cols`` (NULL is a value); with ``normalize``, also its share."""
-    counts = df.groupBy(*cols).agg(F.count("*").alias("count"))
+    """Rows per distinct combination of ``cols`` without NULL, most frequent first;
+    with ``normalize``, also its share."""
+    counts = df.dropna(subset=cols).groupBy(*cols).agg(F.count("*").alias("count"))
     if normalize:
-        total = df.count()
-        counts = counts.withColumn("share", F.col("count") / F.lit(total))
-    return counts
+        counts = counts.withColumn("share", F.col("count") / F.lit(df.dropna(subset=cols).count()))
+    return counts.sort(F.desc("count"), *cols)
 
 
 def cardinality(df: DataFrame, cols: list[str] | None = None) -> DataFrame:
@@ -148,9 +148,11 @@ def fit_laplace(df: DataFrame, cols: list[str], by: list[str] | None = None) ->
     if not by:
         return fit_laplace(df.withColumn("__all", F.lit(0)), cols, ["__all"]).drop("__all")
     med = df.groupBy(*by).agg(*[F.median(c).alias(f"{c}_loc") for c in cols])
-    scale = df.join(med, by).groupBy(*by).agg(
+    keyed = med.withColumnsRenamed({c: f"__k_{c}" for c in by})
+    same = [F.col(c).eqNullSafe(F.col(f"__k_{c}")) for c in by]  # NULL is a group of its own
+    return df.join(keyed, same).groupBy(*by).agg(
+        *[F.first(f"{c}_loc").alias(f"{c}_loc") for c in cols],
         *[F.avg(F.abs(F.col(c) - F.col(f"{c}_loc"))).alias(f"{c}_scale") for c in cols])
-    return med.join(scale, by)
 
 
 def laplace_logpdf(x: Column, loc: Column, scale: Column) -> Column:

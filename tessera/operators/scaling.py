@@ -130,8 +130,12 @@ def _shape(m: DataFrame) -> tuple[int, int]:
 
 
 def matmul(a: DataFrame, b: DataFrame, check_shape: bool = True) -> DataFrame:
-    """Product of coordinate tables (i, j, v): join on a.j = b.i and sum per (i, j)."""
-    if check_shape and _shape(a)[1] > _shape(b)[0]:
+    """Product of coordinate tables (i, j, v): join on a.j = b.i and sum per (i, j).
+
+    A table shows its size by its largest indices; turn ``check_shape`` off where the last
+    row or column is all zero and left out.
+    """
+    if check_shape and _shape(a)[1] != _shape(b)[0]:
         raise ValueError("inner dimensions differ")
     left = a.select(F.col("i"), F.col("j").alias("k"), F.col("v").alias("av"))
     right = b.select(F.col("i").alias("k"), F.col("j"), F.col("v").alias("bv"))

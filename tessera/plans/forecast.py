@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.dates import hhmm_minutes, season, weekday
-from tessera.functions.numeric import MISSING_MARKERS, TRACE_MARKERS, convert_numeric, is_plain_decimal
+from tessera.functions.numeric import MISSING_MARKERS, TRACE_MARKERS, convert_numeric, is_plain_decimal, trimmed
 from tessera.operators import linear
 from tessera.operators.encoding import multi_hot_codes
 from tessera.sources.tables import WEATHER_TEXT_COLUMNS, read_table
@@ -249,14 +249,14 @@ FROM names LEFT JOIN l ON l.column_name = names.column_name GROUP BY names.colum
 
 def weather_missing_report_df(weather: DataFrame) -> DataFrame:
     def missing(c: str) -> Column:
-        t = F.trim(F.col(c))
+        t = trimmed(c)
         return F.col(c).isNull() | t.isin(*MISSING_MARKERS) | ~(t.isin(*TRACE_MARKERS) | is_plain_decimal(c))
 
     any_missing = weather.agg(F.count_if(F.greatest(*[missing(c) for c in NUMERIC_WEATHER]))).scalar()
     long = weather.select(F.explode(F.array(*[
         F.struct(F.lit(c).alias("column_name"), F.col(c).alias("raw")) for c in NUMERIC_WEATHER])).alias("p")
     ).select("p.*")
-    t = F.trim(F.col("raw"))
+    t = trimmed("raw")
     return long.groupBy("column_name").agg(
         F.count_if(F.col("raw").isNull()).alias("null_count"),
         F.count_if(t.isin("M", "m")).alias("m_count"),
@@ -295,8 +295,7 @@ FROM station_weather""" for c in NUMERIC_WEATHER)
 
 
 def load_sales_weather_df(sales: DataFrame, stations: DataFrame, weather: DataFrame) -> DataFrame:
-    # The store-to-station map has one row per store: a small dimension.
-    mapped = sales.join(F.broadcast(stations), "store_nbr")
+    mapped = sales.join(stations, "store_nbr")
     return mapped.join(weather, ["station_nbr", "date"]).select(
         "date", "store_nbr", "item_nbr", "units", "station_nbr", *WEATHER_TEXT_COLUMNS)
 
@@ -823,7 +822,7 @@ def forecast_prep_df(sales: DataFrame, stations: DataFrame, weather: DataFrame)
         days = days.join(flags.withColumnsRenamed({c: f"code_{c}" for c in code_list}), ["station_nbr", "date"], "left")
         days = days.na.fill(0, subset=[f"code_{c}" for c in code_list])
     clean_sales = remove_zero_sales_df(sales.dropDuplicates(["date", "store_nbr", "item_nbr"]))
-    joined = clean_sales.join(F.broadcast(stations), "store_nbr").join(days.drop("codesum"), ["station_nbr", "date"])
+    joined = clean_sales.join(stations, "store_nbr").join(days.drop("codesum"), ["station_nbr", "date"])
     calendar = calendar_features_df(sales).join(holiday_flag_df(sales), "date")
     ranks = sales_rank_df(clean_sales).select(*SERIES_KEYS, "series_mean", "store_rank", "item_rank")
     return (joined.join(calendar, "date").join(ranks, SERIES_KEYS)

@@ -258,25 +258,6 @@ def customer_totals_df(purchases: DataFrame) -> DataFrame:
             .orderBy(F.desc("total_sum"), F.desc("transaction_count")))
 
 
-def customer_totals_windowed_df(purchases: DataFrame) -> DataFrame:
-    """The same totals through whole-partition windows; must equal ``customer_totals_df``.
-
-    Kept as a cross-check of the aggregate form: it shuffles the raw rows instead of
-    partial aggregates, so the grouped form is the one to run at scale.
-    """
-    w = Window.partitionBy("customer_id")
-    price = _money("list_price")
-    return (purchases
-            .select("customer_id", "transaction_id",
-                    F.sum(price).over(w).cast(TOTAL).alias("total_sum"),
-                    F.max(price).over(w).alias("max_price"),
-                    F.min(price).over(w).alias("min_price"),
-                    F.count(F.lit(1)).over(w).alias("transaction_count"),
-                    F.row_number().over(w.orderBy("transaction_id")).alias("rn"))
-            .filter("rn = 1").drop("rn", "transaction_id")
-            .orderBy(F.desc("total_sum"), F.desc("transaction_count")))
-
-
 def customer_totals(spark: SparkSession, root: str) -> DataFrame:
     return customer_totals_df(read_table(spark, root, "purchases"))
 

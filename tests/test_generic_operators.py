@@ -28,7 +28,7 @@ def test_profiles_match_pandas(df):
     card = {r["column"]: r["distinct_values"] for r in profile.cardinality(df).collect()}
     assert card == {c: p[c].nunique() for c in p.columns}
     vc = {r["cat"]: (r["count"], r["share"]) for r in profile.value_counts(df, ["cat"], normalize=True).collect()}
-    assert vc["a"] == (4, 4 / 7) and vc[None] == (1, 1 / 7)
+    assert vc["a"] == (4, 4 / 6) and None not in vc and list(vc)[0] == "a"
     rc = {r["column"]: r["out_of_range"] for r in profile.range_check(df, ["x", "k"], -5, 6).collect()}
     assert rc == {"x": True, "k": False}
     box = profile.box_stats(df, "x").first()
@@ -93,6 +93,20 @@ def test_scalers_polynomials_vectors_and_matrices(spark, df):
     assert all(np.isclose(g[(i, j)], (a.T @ a)[i, j]) for i in range(3) for j in range(3))
     with pytest.raises(ValueError):
         scaling.matmul(coo(b), coo(a))
+    with pytest.raises(ValueError):
+        scaling.matmul(coo(a), coo(np.ones((5, 4))))
+
+
+def test_null_keys_are_groups_like_others(spark):
+    rows = [(i, None if i % 4 == 0 else i % 4, float(i)) for i in range(100)]
+    df = spark.createDataFrame(rows, "id long, cls int, x double")
+    assert profile.fit_laplace(df, ["x"], ["cls"]).count() == 4
+    assert selection.assign_folds(df, ["id"], 5, stratify="cls").count() == 100
+
+
+def test_white_space_of_any_kind_is_trimmed(spark):
+    df = spark.createDataFrame([("\t5",), (" 6\n",), ("M\t",)], "raw string")
+    assert [r[0] for r in df.select(N.convert_numeric("raw")).collect()] == [5.0, 6.0, None]
 
 
 def test_cleaning(df):

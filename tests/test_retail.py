@@ -35,9 +35,16 @@ def test_retail_matches_sql(spark, request, which, name, fn, sql):
     assert_same(fn(spark, root), root, sql)
 
 
-def test_windowed_totals_equal_grouped(spark, odd):
+def test_customer_totals_match_a_plain_pass(spark, odd):
+    from decimal import Decimal
+
     from tessera.sources.tables import read_table
-    p = read_table(spark, odd, "purchases")
-    a = retail.customer_totals_df(p)
-    b = retail.customer_totals_windowed_df(p)
-    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+    prices = {}
+    for r in read_table(spark, odd, "purchases").select("customer_id", "list_price").collect():
+        prices.setdefault(r["customer_id"], []).append(None if r["list_price"] is None else Decimal(f"{r['list_price']:.2f}"))
+    want = {}
+    for customer, all_prices in prices.items():
+        known = [p for p in all_prices if p is not None]
+        want[customer] = (sum(known) if known else None, max(known, default=None), min(known, default=None), len(all_prices))
+    got = retail.customer_totals(spark, odd).collect()
+    assert {r["customer_id"]: (r["total_sum"], r["max_price"], r["min_price"], r["transaction_count"]) for r in got} == want
