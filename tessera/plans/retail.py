@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.dates import parse_dmy
@@ -617,3 +617,57 @@ FROM q JOIN (
          count(*) FILTER (WHERE x IS NOT NULL AND NOT inside) AS outliers
   FROM f GROUP BY product_line) w ON q.product_line IS NOT DISTINCT FROM w.product_line
 """
+
+
+def online_share_pivot_df(purchases: DataFrame, shoppers: DataFrame) -> DataFrame:
+    """Percentage of online orders per product line, for each wealth segment and for all."""
+    rows = purchases.where(F.col("online_order").isin("True", "False")).join(
+        shoppers.select("customer_id", "wealth_segment"), "customer_id")
+
+    def percent(chosen: Column) -> Column:
+        """Rounded half up to two decimals in whole numbers, so that no binary fraction tips a tie."""
+        n = F.count_if(chosen)
+        online = F.count_if(chosen & (F.col("online_order") == "True"))
+        return F.when(n > 0, F.floor((online * 20_000 + n - (online * 20_000 + n) % (2 * n)) / (2 * n)) / 100)
+    return rows.groupBy("product_line").agg(
+        *[percent(F.col("wealth_segment").eqNullSafe(k)).alias(v) for k, v in WEALTH_SEGMENTS.items()],
+        percent(F.lit(True)).alias("all_segments"))
+
+
+def online_share_pivot(spark: SparkSession, root: str) -> DataFrame:
+    return online_share_pivot_df(*_tables(spark, root, "purchases", "shoppers"))
+
+
+ONLINE_SHARE_PIVOT_SQL = """
+WITH r AS (SELECT p.product_line, s.wealth_segment AS seg, p.online_order = 'True' AS o
+           FROM purchases p JOIN shoppers s USING (customer_id) WHERE p.online_order IN ('True', 'False')),
+g AS (SELECT product_line,
+             count(*) FILTER (seg = 'Mass Customer') AS m, count(*) FILTER (seg = 'Mass Customer' AND o) AS mo,
+             count(*) FILTER (seg = 'High Net Worth') AS h, count(*) FILTER (seg = 'High Net Worth' AND o) AS ho,
+             count(*) FILTER (seg = 'Affluent Customer') AS a, count(*) FILTER (seg = 'Affluent Customer' AND o) AS ao,
+             count(*) AS n, count(*) FILTER (o) AS no FROM r GROUP BY product_line)
+SELECT product_line, ((20000 * mo + m) // nullif(2 * m, 0)) / 100.0::DOUBLE AS mass_customer,
+       ((20000 * ho + h) // nullif(2 * h, 0)) / 100.0::DOUBLE AS high_net_worth,
+       ((20000 * ao + a) // nullif(2 * a, 0)) / 100.0::DOUBLE AS affluent_customer,
+       ((20000 * no + n) // nullif(2 * n, 0)) / 100.0::DOUBLE AS all_segments
+FROM g
+"""
+
+
+def text_columns(df: DataFrame, table_name: str) -> DataFrame:
+    """Filled and distinct values of every text column, with the most frequent value (ties: the smallest)."""
+    names = [name for name, kind in df.dtypes if kind == "string"]
+    values = df.select(F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value")) for c in names]))
+                       .alias("v")).select("v.*").groupBy("column_name", "value").agg(F.count("*").alias("n"))
+    filled = F.col("value").isNotNull()
+    return values.groupBy("column_name").agg(
+        F.coalesce(F.sum(F.when(filled, F.col("n"))), F.lit(0)).alias("count"), F.count("value").alias("unique_values"),
+        F.min(F.when(filled, F.struct((-F.col("n")).alias("less"), "value"))).alias("best")) \
+        .select(F.lit(table_name).alias("table_name"), "column_name", "count", "unique_values",
+                F.col("best.value").alias("top"), (-F.col("best.less")).alias("freq"))
+
+
+def text_column_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Description of the text columns of the raw retail tables."""
+    purchases, shoppers = _tables(spark, root, "purchases", "shoppers")
+    return text_columns(shoppers, "shoppers").unionByName(text_columns(purchases, "purchases"))
