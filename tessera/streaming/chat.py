@@ -32,8 +32,10 @@ def _parts(spark: SparkSession, path: str) -> DataFrame:
 
 
 def action_stream(spark: SparkSession, source: str, files_per_trigger: int = 64) -> DataFrame:
-    """The chat event log at ``source`` as a stream, with an explicit schema."""
-    return spark.readStream.schema(SCHEMAS["chat_actions"]).option("maxFilesPerTrigger", files_per_trigger).parquet(source)
+    """The chat event log at ``source``, a file or a folder of files, as a stream with an explicit schema."""
+    source = source.rstrip("/")
+    pattern = f"{source[:-1]}[{source[-1]}]"  # a stream takes a plain path for a folder only, a pattern for either
+    return spark.readStream.schema(SCHEMAS["chat_actions"]).option("maxFilesPerTrigger", files_per_trigger).parquet(pattern)
 
 
 def _run(query_builder, checkpoint: str, available_now: bool = True, processing_time: str | None = None) -> StreamingQuery:

@@ -78,6 +78,13 @@ def test_table_stored_as_a_folder_of_part_files(spark, odd):
     _same(stream.qa_pairs_stream(spark, root), chat.qa_pairs(spark, odd))
 
 
+def test_table_stored_as_one_file(spark, odd):
+    want = chat.hourly_action_stats(spark, odd)
+    _same(stream.hourly_stats_stream(spark, odd).select(*want.columns), want)
+    assert_same(stream.chat_ingest_stream(spark, odd), odd, stream.CHAT_INGEST_STREAM_SQL)
+    _same(stream.qa_pairs_stream(spark, odd), chat.qa_pairs(spark, odd))
+
+
 def test_late_event_removes_pair(spark):
     from tessera.sources.tables import SCHEMAS
     t0 = dt.datetime(2026, 3, 1, 10, 0, 0)
