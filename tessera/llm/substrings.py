@@ -3,7 +3,8 @@
 A window of ``WINDOW`` consecutive words is removed where the same words also start in a
 document with a smaller id. Each window is filed under its anchor, the smallest hash of the
 short runs of words in it, so equal windows meet under one anchor wherever they stand.
-Neighbouring windows with one anchor form a segment. Equal segments are settled by their hashes.
+Neighbouring windows with one anchor form a segment. A text that repeats itself lists each of its
+segments once, with every place where it starts. Equal segments are settled by their hashes.
 Those that differ under one anchor are sent to shards; each shard builds a compressed word
 index and matches its segments against it backwards.
 
@@ -39,12 +40,16 @@ def _word_hashes(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     return span_hashes(prefix_hash(codes), starts, ends), first
 
 
-def text_segments(texts: list[str], window: int = WINDOW, anchor: int = ANCHOR_WORDS) -> dict[str, np.ndarray]:
-    """Segments of all texts: text number, first and last word (exclusive), anchor and content hash."""
+def text_segments(texts: list[str], window: int = WINDOW, anchor: int = ANCHOR_WORDS) -> dict[str, np.ndarray | pa.Array]:
+    """Different segments of all texts: text number, first and last word (exclusive), anchor and content hash.
+
+    ``others`` lists the later starts of the same words in the same text; it is null where there are none.
+    """
     hashes, first = _word_hashes(texts)
     anchor = min(anchor, window)
     if len(hashes) < window:
-        return dict.fromkeys(("text", "start", "stop", "anchor", "content"), np.empty(0, np.int64))
+        return dict.fromkeys(("text", "start", "stop", "anchor", "content"), np.empty(0, np.int64)) | {
+            "others": pa.array([], pa.list_(pa.int64()))}
     prefix = prefix_hash(hashes)
     at = np.arange(len(hashes) - anchor + 1)
     runs = span_hashes(prefix, at, at + anchor)
@@ -63,8 +68,17 @@ def text_segments(texts: list[str], window: int = WINDOW, anchor: int = ANCHOR_W
     new = np.flatnonzero(new)
     begin, stop = starts[new], starts[np.append(new[1:], len(starts)) - 1] + window if len(new) else starts
     owner = owner[begin]
-    return {"text": owner, "start": begin - first[owner], "stop": stop - first[owner],
-            "anchor": runs[chosen[new]].view(np.int64), "content": span_hashes(prefix, begin, stop).view(np.int64)}
+    content = span_hashes(prefix, begin, stop)
+    order = np.lexsort((content, owner))  # stable: equal segments of a text stay in the order of their starts
+    lead = np.ones(len(order), bool)
+    lead[1:] = (owner[order[1:]] != owner[order[:-1]]) | (content[order[1:]] != content[order[:-1]])
+    at, later = order[lead], order[~lead]
+    ends = np.cumsum(~lead)[np.append(np.flatnonzero(lead)[1:], len(order)) - 1] if len(order) else np.empty(0, np.int64)
+    bounds = np.concatenate([[0], ends])
+    others = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array((begin - first[owner])[later], pa.int64()),
+                                      mask=pa.array(bounds[1:] == bounds[:-1]))
+    return {"text": owner[at], "start": (begin - first[owner])[at], "stop": (stop - first[owner])[at],
+            "anchor": runs[chosen[new]][at].view(np.int64), "content": content[at].view(np.int64), "others": others}
 
 
 def _segment_rows(window: int):
@@ -73,17 +87,18 @@ def _segment_rows(window: int):
             texts = column_texts(batch.column(2))
             for a, b in text_chunks(texts):
                 found = text_segments(texts[a:b], window)
-                rows = pa.array(found.pop("text") + a)
+                rows, others = pa.array(found.pop("text") + a), found.pop("others")
                 yield pa.record_batch({"__id": batch.column(0).take(rows), "__hash": batch.column(1).take(rows)}
-                                      | {k: pa.array(v, pa.int64()) for k, v in found.items()})
+                                      | {k: pa.array(v, pa.int64()) for k, v in found.items()} | {"others": others})
     return run
 
 
 def _sift(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Settle equal segments in rows sorted by anchor, content and id.
 
-    ``known`` marks segments that an earlier document has. The first of each content is
-    returned, unmarked, where its anchor has others. Only one such row is held at a time.
+    ``known`` marks segments that an earlier document has. Those of the earliest document are
+    returned unmarked, but for an anchor's first row where the anchor has no other content.
+    Only one such row is held at a time.
     """
     held, last = None, (None, None, None)  # first content of the anchor; anchor, content and smallest id so far
     for batch in batches:
@@ -96,7 +111,6 @@ def _sift(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = ids > smallest
         group = np.cumsum(new_anchor)
         several = np.bincount(group, weights=new, minlength=n + 1 if n else 1)  # contents of each anchor in this batch
-        rest = new & ~new_anchor  # contents after an anchor's first
         if held is not None and n and not new_anchor[0]:
             if several[0]:
                 yield held
@@ -105,7 +119,7 @@ def _sift(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             held = None  # its anchor has no other content
         leads = np.flatnonzero(new_anchor)
         lead_kept = several[group[leads]] > 1
-        chosen = known | rest
+        chosen = ~new_anchor
         chosen[leads[lead_kept]] = True
         if len(leads) and not lead_kept[-1]:
             held = batch.slice(int(leads[-1]), 1).append_column("known", pa.array([False]))
@@ -129,19 +143,20 @@ def _words_of_segments(window: int, single: bool):
                     own = first[i - a]
                     for s in wanted[i]:
                         if single:
-                            at = np.arange(own + s["start"], own + s["stop"] - window + 1)
-                            rows += [i] * len(at)
-                            starts += (at - own).tolist()
-                            anchors += span_hashes(prefix, at, at + window).view(np.int64).tolist()
+                            for start in s["starts"]:
+                                at = np.arange(own + start, own + start + s["length"] - window + 1)
+                                rows += [i] * len(at)
+                                starts += (at - own).tolist()
+                                anchors += span_hashes(prefix, at, at + window).view(np.int64).tolist()
                         else:
                             rows.append(i)
-                            starts.append(s["start"])
+                            starts.append(s["starts"])
                             anchors.append(s["anchor"])
-                            words.append(hashes[own + s["start"]:own + s["stop"]].tobytes())
+                            words.append(hashes[own + s["starts"][0]:own + s["starts"][0] + s["length"]].tobytes())
                 rows = pa.array(rows, pa.int64())
-                out = {k: batch.column(names.index(k)).take(rows) for k in ("__id", "__hash")}
-                out |= {"start": pa.array(starts, pa.int64()), "anchor": pa.array(anchors, pa.int64())}
-                yield pa.record_batch(out if single else out | {"words": pa.array(words, pa.binary())})
+                out = {k: batch.column(names.index(k)).take(rows) for k in ("__id", "__hash")} | {"anchor": pa.array(anchors, pa.int64())}
+                yield pa.record_batch(out | ({"start": pa.array(starts, pa.int64())} if single else {
+                    "starts": pa.array(starts, pa.list_(pa.int64())), "words": pa.array(words, pa.binary())}))
     return run
 
 
@@ -151,7 +166,12 @@ def _search_shard(window: int):
         words = np.frombuffer(b"".join(table.column("words").to_pylist()), np.uint64)
         owners = np.unique(table.column("__id").to_numpy(), return_inverse=True)[1]
         query, start, stop = repeated_intervals(WordIndex(words, lengths, owners), words, lengths, owners, window)
-        offset = table.column("start").to_numpy()[query]
+        places = table.column("starts").combine_chunks()
+        n = places.value_lengths().to_numpy()
+        each = np.repeat(np.arange(len(query)), n[query])  # a finding counts at every start of its segment
+        nth = np.arange(len(each)) - np.repeat(np.cumsum(n[query]) - n[query], n[query])
+        query, start, stop = query[each], start[each], stop[each]
+        offset = places.flatten().to_numpy()[(np.cumsum(n) - n)[query] + nth]
         return pa.table({"__id": table.column("__id").take(pa.array(query)), "__hash": table.column("__hash").take(pa.array(query)),
                          "start": pa.array(offset + start, pa.int64()), "stop": pa.array(offset + stop, pa.int64())})
     return run
@@ -162,19 +182,22 @@ def with_repeats(docs: DataFrame, window: int = WINDOW, shard_words: int = SHARD
     spark = docs.sparkSession
     base = docs.withColumns({"__id": F.coalesce("doc_id", F.lit((1 << 63) - 1)), "__hash": F.xxhash64("text")})
     path, parts = scratch_path(spark, "segments"), int(spark.conf.get("spark.sql.shuffle.partitions"))
-    columns = f"{_KEYS}, start long, stop long, anchor long, content long"
+    columns = f"{_KEYS}, start long, stop long, anchor long, content long, others array<long>"
     base.select("__id", "__hash", "text").mapInArrow(_segment_rows(window), columns) \
         .repartition(parts, "anchor").sortWithinPartitions("anchor", "content", "__id", "__hash", "start") \
         .mapInArrow(_sift, f"{columns}, known boolean").write.parquet(path)
-    sifted = spark.read.parquet(path)
-    repeats = sifted.where("known").select("__id", "__hash", "start", "stop")
+    sifted = spark.read.parquet(path).select(
+        "__id", "__hash", "anchor", "known", (F.col("stop") - F.col("start")).alias("length"),
+        F.when(F.col("others").isNull(), F.array("start")).otherwise(F.concat(F.array("start"), "others")).alias("starts"))
+    repeats = sifted.where("known").select("__id", "__hash", F.explode("starts").alias("start"), "length").select(
+        "__id", "__hash", "start", (F.col("start") + F.col("length")).alias("stop"))
     unsettled = sifted.where("not known")
-    anchors = unsettled.groupBy("anchor").agg(F.sum(F.col("stop") - F.col("start")).alias("n"))
+    anchors = unsettled.groupBy("anchor").agg(F.sum("length").alias("n"))
     total, largest = anchors.agg(F.sum("n"), F.max("n")).first()
 
     def extracted(segments: DataFrame, single: bool) -> DataFrame:
-        listed = segments.groupBy("__id", "__hash").agg(F.collect_list(F.struct("start", "stop", "anchor")).alias("__segments"))
-        kind = f"{_KEYS}, start long, anchor long" + ("" if single else ", words binary")
+        listed = segments.groupBy("__id", "__hash").agg(F.collect_list(F.struct("starts", "length", "anchor")).alias("__segments"))
+        kind = f"{_KEYS}, anchor long, " + ("start long" if single else "starts array<long>, words binary")
         return base.join(listed, ["__id", "__hash"]).mapInArrow(_words_of_segments(window, single), kind)
 
     if total:

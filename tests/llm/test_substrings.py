@@ -69,6 +69,23 @@ def test_removal_matches_all_windows(spark, passages, odd_docs):
     assert rows_of(repeat_statistics(odd_docs)) == brute([tuple(r) for r in odd_docs.select("doc_id", "text").collect()], 50)
 
 
+def test_texts_that_repeat_themselves_lose_every_copy(spark):
+    """An earlier document has the middle of a passage that a later one holds three times."""
+    rnd = random.Random(3)
+    text = lambda n: [rnd.choice("abcdefgh") + str(rnd.randrange(90)) for _ in range(n)]
+    rows = []
+    for i in range(0, 200, 10):
+        middle = text(60)
+        long = text(60) + middle + text(60)
+        rows += [(i, " ".join(text(5) + middle + text(9))), (i + 1, " ".join(long + text(30) + long + text(7) + long)),
+                 (None, " ".join(long + text(3))), (None, " ".join(long + long)), (i + 2, "a b c " * (20 + i))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
+    assert rows_of(repeat_statistics(docs)) == brute(rows, 50)
+    words = lambda df: sorted((str(r["doc_id"]), r["text"], sorted({j for x in r["__repeats"] or () for j in range(x["start"], x["stop"])}))
+                              for r in df.collect())
+    assert words(with_repeats(docs, 50, 300)) == words(with_repeats(docs, 50))
+
+
 def test_crowded_anchors_give_the_same(spark, passages):
     docs = spark.createDataFrame(passages, "doc_id long, text string")
     words = lambda df: {(r["doc_id"], r["text"]): {j for x in r["__repeats"] or () for j in range(x["start"], x["stop"])} for r in df.collect()}
