@@ -839,3 +839,38 @@ def forecast_prep_to(spark: SparkSession, root: str, out: str) -> str:
     (forecast_prep(spark, root).withColumn("month_start", F.trunc("date", "month"))
      .write.mode("overwrite").partitionBy("month_start").parquet(path))
     return path
+
+
+def rain_event_study_df(sales: DataFrame, stations: DataFrame, weather: DataFrame, days: int = 3) -> DataFrame:
+    """Mean units of each item from ``days`` before to ``days`` after heavy rain, against its usual units."""
+    series = daily_series_df(remove_zero_sales_df(sales)).select(
+        F.split_part("unique_id", F.lit("_"), F.lit(1)).cast("long").alias("store_nbr"),
+        F.split_part("unique_id", F.lit("_"), F.lit(2)).cast("int").alias("item_nbr"), "date", "units")
+    usual = series.groupBy("item_nbr").agg(F.avg("units").alias("usual_units"))
+    # Series of one item at one station meet the same events, so their days are summed before the join.
+    totals = series.join(stations, "store_nbr").groupBy("station_nbr", "item_nbr", "date").agg(
+        F.sum("units").alias("units"), F.count("*").alias("n"))
+    events = weather_features_df(weather).where("heavy_rain").select("station_nbr", "date").distinct() \
+        .withColumn("offset", F.explode(F.sequence(F.lit(-days), F.lit(days)))) \
+        .select("station_nbr", "offset", F.date_add("date", F.col("offset")).alias("date"))
+    means = totals.join(events, ["station_nbr", "date"]).groupBy("item_nbr", "offset").agg(
+        F.sum("n").alias("n"), (F.sum("units") / F.sum("n")).alias("mean_units"))
+    return means.join(usual, "item_nbr").select("item_nbr", "offset", "n", "mean_units", "usual_units",
+                                                (F.col("mean_units") / F.col("usual_units")).alias("lift"))
+
+
+def rain_event_study(spark: SparkSession, root: str) -> DataFrame:
+    return rain_event_study_df(_sales(spark, root), read_table(spark, root, "store_stations"), _weather(spark, root))
+
+
+RAIN_EVENT_STUDY_SQL = f"""
+WITH d AS ({_DAILY_SERIES_SQL}),
+s AS (SELECT split_part(unique_id, '_', 1)::BIGINT AS store_nbr, split_part(unique_id, '_', 2)::INTEGER AS item_nbr, date, units
+      FROM d WHERE unique_id IN (SELECT unique_id FROM d GROUP BY 1 HAVING sum(units) > 0)),
+e AS (SELECT DISTINCT station_nbr, date FROM ({WEATHER_FEATURES_SQL}) WHERE heavy_rain),
+u AS (SELECT item_nbr, avg(units) AS usual_units FROM s GROUP BY 1)
+SELECT s.item_nbr, (s.date - e.date)::INTEGER AS "offset", count(*) AS n, avg(s.units) AS mean_units, any_value(u.usual_units) AS usual_units,
+       avg(s.units) / any_value(u.usual_units) AS lift
+FROM s JOIN store_stations m USING (store_nbr) JOIN e ON e.station_nbr = m.station_nbr AND s.date - e.date BETWEEN -3 AND 3
+JOIN u ON u.item_nbr = s.item_nbr GROUP BY 1, 2
+"""

@@ -349,6 +349,19 @@ SELECT CASE WHEN sum(pos) > 0 AND sum(neg) > 0 THEN sum(pos * (below + 0.5 * neg
 """
 
 
+def baseline_score_curves(spark: SparkSession, root: str) -> DataFrame:
+    return metrics.score_curves(_baseline(spark, root), "y", "p")
+
+
+BASELINE_SCORE_CURVES_SQL = f"""
+WITH c AS (SELECT p, count(*) FILTER (WHERE y = 1) AS pos, count(*) FILTER (WHERE y <> 1) AS neg FROM ({_SCORED_SQL}) GROUP BY p),
+r AS (SELECT p, row_number() OVER w AS position, sum(pos) OVER w AS tp, sum(neg) OVER w AS fp FROM c WINDOW w AS (ORDER BY p DESC))
+SELECT position, p AS threshold, (tp + fp)::BIGINT AS predicted_positive, tp / nullif((SELECT sum(pos) FROM c), 0) AS true_positive_rate,
+       fp / nullif((SELECT sum(neg) FROM c), 0) AS false_positive_rate, tp / (tp + fp) AS precision
+FROM r
+"""
+
+
 def baseline_average_precision(spark: SparkSession, root: str) -> DataFrame:
     return metrics.average_precision(_baseline(spark, root), "y", "p")
 

@@ -671,3 +671,33 @@ def text_column_summary(spark: SparkSession, root: str) -> DataFrame:
     """Description of the text columns of the raw retail tables."""
     purchases, shoppers = _tables(spark, root, "purchases", "shoppers")
     return text_columns(shoppers, "shoppers").unionByName(text_columns(purchases, "purchases"))
+
+
+def products_bought_together_df(purchases: DataFrame) -> DataFrame:
+    """Shared customers and lift of every pair of products that some customer bought both of.
+
+    A customer counts once per product, so no customer has more rows than there are products.
+    """
+    bought = purchases.select("customer_id", "product_id").distinct()
+    buyers = bought.groupBy("product_id").agg(F.count("*").alias("buyers"))
+    everyone = purchases.agg(F.count_distinct("customer_id")).scalar()
+    first, second = (bought.select("customer_id", F.col("product_id").alias(c)) for c in ("product_a", "product_b"))
+    pairs = first.join(second, "customer_id").where("product_a < product_b").groupBy("product_a", "product_b").agg(F.count("*").alias("customers"))
+    for side in ("product_a", "product_b"):
+        pairs = pairs.join(buyers.select(F.col("product_id").alias(side), F.col("buyers").alias(f"{side}_buyers")), side)
+    return pairs.select("product_a", "product_b", "customers", (
+        F.col("customers") * everyone / (F.col("product_a_buyers") * F.col("product_b_buyers"))).alias("lift"))
+
+
+def products_bought_together(spark: SparkSession, root: str) -> DataFrame:
+    return products_bought_together_df(read_table(spark, root, "purchases"))
+
+
+PRODUCTS_BOUGHT_TOGETHER_SQL = """
+WITH b AS (SELECT DISTINCT customer_id, product_id FROM purchases),
+n AS (SELECT product_id, count(*) AS n FROM b GROUP BY 1)
+SELECT x.product_id AS product_a, y.product_id AS product_b, count(*) AS customers,
+       count(*) * (SELECT count(DISTINCT customer_id) FROM b) / (any_value(nx.n) * any_value(ny.n)) AS lift
+FROM b x JOIN b y ON x.customer_id = y.customer_id AND x.product_id < y.product_id
+JOIN n nx ON nx.product_id = x.product_id JOIN n ny ON ny.product_id = y.product_id GROUP BY 1, 2
+"""
