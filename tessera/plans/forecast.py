@@ -21,6 +21,7 @@ from tessera.functions.dates import hhmm_minutes, season, weekday
 from tessera.functions.numeric import MISSING_MARKERS, TRACE_MARKERS, convert_numeric, is_plain_decimal, trimmed
 from tessera.operators import linear
 from tessera.operators.encoding import multi_hot_codes
+from tessera.operators.ranking import with_dense_rank
 from tessera.sources.tables import WEATHER_TEXT_COLUMNS, read_table
 
 MAX_WEATHER_CODES = 1_000
@@ -330,15 +331,14 @@ SELECT * FROM unit_sales s WHERE (store_nbr, item_nbr) IN
 def sales_rank_df(sales: DataFrame) -> DataFrame:
     series = sales.groupBy(*SERIES_KEYS).agg(F.sum("units").alias("series_total"),
                                              F.avg("units").alias("series_mean"))
-    # Ranks are computed on the per-store and per-item totals, a few rows each.
     stores = series.groupBy("store_nbr").agg(F.sum("series_total").alias("store_total"))
-    stores = stores.withColumn("store_rank", F.dense_rank().over(Window.orderBy(F.desc("store_total"))))
+    stores = with_dense_rank(stores, "store_total", "store_rank")
     items = series.groupBy("item_nbr").agg(F.sum("series_total").alias("item_total"))
-    items = items.withColumn("item_rank", F.dense_rank().over(Window.orderBy(F.desc("item_total"))))
+    items = with_dense_rank(items, "item_total", "item_rank")
     return (series.join(stores, "store_nbr").join(items, "item_nbr")
             .select("store_nbr", "item_nbr", F.col("series_total").cast("long"), "series_mean",
                     F.col("store_total").cast("long"), F.col("item_total").cast("long"),
-                    F.col("store_rank").cast("int"), F.col("item_rank").cast("int")))
+                    "store_rank", "item_rank"))
 
 
 def sales_rank(spark: SparkSession, root: str) -> DataFrame:

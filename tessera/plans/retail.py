@@ -570,7 +570,7 @@ def retail_ingest(spark: SparkSession, root: str, out: str | None = None) -> Dat
     out = out or scratch_path(spark, "retail-ingest")
     paths = retail_ingest_to(spark, root, out)
     written = spark.read.parquet(paths["transactions"])
-    report = constraint_report_df(read_table(spark, root, "shoppers"), read_table(spark, root, "purchases"))
+    report = constraint_report_df(read_table(spark, root, "shoppers"), written)
     report.write.mode("overwrite").parquet(os.path.join(out, "constraint_report"))
     return written
 

@@ -128,16 +128,16 @@ def qa_pairs_stream(spark: SparkSession, root: str, out_dir: str | None = None)
 
 
 def refresh_once(spark: SparkSession, events: DataFrame, users: DataFrame, target_dir: str, now: dt.datetime,
-                 version: int, lookback: dt.timedelta = dt.timedelta(hours=24)) -> DataFrame:
-    """Upsert analytics rows of events in ``[now - lookback, now]`` on (user, timestamp, type).
+                 version: int, lookback: dt.timedelta = dt.timedelta(hours=24), since: dt.datetime | None = None) -> DataFrame:
+    """Upsert analytics rows of events in ``[now - lookback, now]``, or from ``since`` on if that is earlier.
 
     Each user's events at their last timestamp before the window are refreshed as well,
     so a question answered inside the window gets its latency however long it waited.
 
-    Rows of the window replace rows with the same key; the rest of the table is kept.
-    Versions count up from 0. Replaying a refresh with the same ``now`` and version writes the same snapshot.
+    Versions count up from 0. Each stores only the rows that it refreshed; a replay writes them again.
     """
-    lo, hi = F.lit(now - lookback).cast("timestamp_ntz"), F.lit(now).cast("timestamp_ntz")
+    start = min(now - lookback, since or now)
+    lo, hi = F.lit(start).cast("timestamp_ntz"), F.lit(now).cast("timestamp_ntz")
     in_window = events.filter((F.col("timestamp") >= lo) & (F.col("timestamp") <= hi))
     # A question before the window pairs with the window's first event of its user only
     # if it sits at that user's last timestamp before the window: refresh those rows too.
@@ -146,35 +146,48 @@ def refresh_once(spark: SparkSession, events: DataFrame, users: DataFrame, targe
                    .groupBy("user_id").agg(F.max("timestamp").alias("__prev")))
     edge = (events.join(last_before, "user_id")
             .filter(F.col("timestamp") == F.col("__prev")).drop("__prev"))
-    recent = in_window.unionByName(edge)
-    rows = chat.analytics_rows(recent, users)
-    keys = ["user_id", "timestamp", "action_type"]
-    merged = rows
-    if version:
-        before = spark.read.parquet(f"{target_dir}/v={version - 1}")
-        merged = before.join(rows.select(*keys), keys, "left_anti").unionByName(rows)
-    merged.write.mode("overwrite").parquet(f"{target_dir}/v={version}")
-    return spark.read.parquet(f"{target_dir}/v={version}")
-
-
-def refresh_analytics_stream(spark: SparkSession, source_dir: str, users: DataFrame, out_dir: str,
-                             interval: str = "300 seconds", lookback: dt.timedelta = dt.timedelta(hours=24),
-                             clock=None) -> StreamingQuery:
+    _write_part(chat.analytics_rows(in_window.unionByName(edge), users), target_dir, version)
+    return current_analytics(spark, target_dir)
+
+
+def current_analytics(spark: SparkSession, target_dir: str) -> DataFrame:
+    """The analytics table: of each (user, timestamp, type), the row that was refreshed last."""
+    keys, names = ["user_id", "timestamp", "action_type"], chat.ANALYTICS_SCHEMA.fieldNames()
+    latest = F.max_by(F.struct(*[c for c in names if c not in keys]), "batch")
+    return spark.read.parquet(target_dir).groupBy(*keys).agg(latest.alias("row")).select(*keys, "row.*").select(*names)
+
+
+def refresh_analytics_stream(spark: SparkSession, source: str, users: DataFrame, out_dir: str,
+                             interval: str | None = "300 seconds", lookback: dt.timedelta = dt.timedelta(hours=24),
+                             clock=None, files_per_trigger: int = 1000) -> StreamingQuery:
     """Every ``interval``: append new events, then refresh the last ``lookback`` of the table.
 
-    ``clock`` gives the refresh time (wall clock by default); the batch id is the version.
+    The window reaches back to the earliest new event, so a long stop or a late delivery loses none.
+    Without an ``interval``, all waiting events are handled and the stream ends. ``clock`` gives the
+    refresh time (UTC wall clock by default). A replay at a later time refreshes the same new events.
     """
     events_dir, target = f"{out_dir}/events", f"{out_dir}/analytics"
-    clock = clock or (lambda: dt.datetime.utcnow().replace(microsecond=0))
+    clock = clock or (lambda: dt.datetime.now(dt.UTC).replace(tzinfo=None))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         _write_part(batch, events_dir, batch_id)
-        refresh_once(spark, _parts(spark, events_dir), users, target, clock(), batch_id, lookback)
+        events = spark.read.parquet(events_dir)
+        since = events.where(F.col("batch") == batch_id).agg(F.min("timestamp")).first()[0]
+        refresh_once(spark, events.drop("batch"), users, target, clock(), batch_id, lookback, since)
 
-    return _run(action_stream(spark, source_dir, files_per_trigger=1000).writeStream.foreachBatch(handle),
+    _write_part(spark.createDataFrame([], chat.ANALYTICS_SCHEMA), target, -1)
+    return _run(action_stream(spark, source, files_per_trigger).writeStream.foreachBatch(handle),
                 f"{out_dir}/_checkpoint_refresh", processing_time=interval)
 
 
+def refresh_analytics(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Refresh the analytics table with all waiting events of the log, and return it."""
+    out_dir = out_dir or scratch_path(spark, "chat-analytics")
+    refresh_analytics_stream(spark, table_path(root, "chat_actions"), read_table(spark, root, "chat_users"), out_dir, None,
+                             clock=lambda: chat.REPORT_NOW).awaitTermination()
+    return current_analytics(spark, out_dir + "/analytics")
+
+
 def monitor_freshness(spark: SparkSession, out_dir: str, poll_seconds: int = 60, iterations: int | None = None,
                       now_fn=None, report=print) -> None:
     """Poll the hourly statistics every ``poll_seconds`` and report their freshness."""

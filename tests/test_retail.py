@@ -48,3 +48,17 @@ def test_customer_totals_match_a_plain_pass(spark, odd):
         want[customer] = (sum(known) if known else None, max(known, default=None), min(known, default=None), len(all_prices))
     got = retail.customer_totals(spark, odd).collect()
     assert {r["customer_id"]: (r["total_sum"], r["max_price"], r["min_price"], r["transaction_count"]) for r in got} == want
+
+
+def test_ingest_report_counts_dates_that_do_not_parse(spark, tmp_path):
+    """Three purchases made up for the test: a good one, one with a broken date, one of an unknown customer."""
+    from tessera.sources.tables import SCHEMAS
+    blank = [None] * 6
+    rows = [(1, 1, 1, "3.4.2017", "True", "Approved", *blank), (2, 1, 1, "soon", "True", "Approved", *blank), (3, 1, 9, "3.4.2017", "True", "Approved", *blank)]
+    spark.createDataFrame(rows, SCHEMAS["purchases"]).write.parquet(str(tmp_path / "purchases.parquet"))
+    spark.createDataFrame([(1, *[None] * 14)], SCHEMAS["shoppers"]).write.parquet(str(tmp_path / "shoppers.parquet"))
+    out = tmp_path / "out"
+    assert retail.retail_ingest(spark, str(tmp_path), str(out)).count() == 2
+    report = {(r["check_name"], r["column_name"]): r["violations"] for r in spark.read.parquet(str(out / "constraint_report")).collect()}
+    assert report["not_null", "transaction_date"] == 1 and report["foreign_key", "customer_id"] == 0
+    assert [r["reason"] for r in spark.read.parquet(str(out / "quarantine")).collect()] == ["orphan_customer"]

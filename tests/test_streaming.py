@@ -111,3 +111,14 @@ def test_refresh_windows_reach_batch_table(spark, odd):
     # Replaying the last refresh changes nothing.
     again = stream.refresh_once(spark, events, users, target, now, version, lookback=dt.timedelta(days=15))
     _same(again, chat.refresh_analytics(spark, odd))
+
+
+def test_refresh_after_a_long_stop_loses_nothing(spark, odd):
+    src, chunks = _split_log(spark, odd, 4)
+    out, users = tempfile.mkdtemp(prefix="refresh-"), read_table(spark, odd, "chat_users")
+    last = read_table(spark, odd, "chat_actions").agg(F.max("timestamp")).first()[0]
+    for upto, since in ((2, 0), (4, 2)):  # the second delivery comes months after its first events
+        _deliver(src, chunks, upto, since)
+        stream.refresh_analytics_stream(spark, src, users, out, None, clock=lambda: last, files_per_trigger=1).awaitTermination()
+    _same(stream.current_analytics(spark, f"{out}/analytics"), chat.refresh_analytics(spark, odd))
+    assert_same(stream.refresh_analytics(spark, odd), odd, chat.REFRESH_ANALYTICS_SQL)
