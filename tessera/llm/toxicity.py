@@ -24,8 +24,8 @@ from pyspark.sql import functions as F
 from tessera.llm.arrays import SpanTable, code_points, column_texts, prefix_hash, ragged, span_hashes, text_chunks, word_spans
 from tessera.sources.tables import read_table
 
-#: Most labelled documents that the weights are learned from, and features that are tried.
-TRAINING_DOCUMENTS, MODEL_FEATURES = 20_000, 4096
+#: Most labelled documents that the weights are learned from.
+TRAINING_DOCUMENTS = 20_000
 BUCKETS = 1 << 20
 #: What a toxic document still counts for once a feature explains it.
 EXPLAINED = 0.4
@@ -213,36 +213,47 @@ class ToxicityModel:
         return 1 / (1 + np.exp(-np.clip(total, -500, 500)))
 
 
-def choose_features(has: np.ndarray, clean: np.ndarray, all_clean: int) -> tuple[list[int], int]:
-    """Features that mark the toxic documents (rows of ``has``), and how many documents have none.
+def strengths(toxic: np.ndarray, clean: np.ndarray, share: float) -> np.ndarray:
+    """How far each feature's documents are from the usual ``share`` of toxic ones; 0 unless two in three are toxic."""
+    n = toxic + clean
+    strength = toxic * np.log(np.maximum(toxic, 1) / np.maximum(n * share, 1e-9)) \
+        + clean * np.log(np.maximum(clean, 1) / np.maximum(n * (1 - share), 1e-9))
+    return np.where(toxic < 2 * clean, 0, strength)
 
-    The strongest feature is taken, its documents count for less from then on, and so on, so
-    that words which merely stand in copies of a toxic text are not taken too. A feature must
-    be stronger than chance would make the best of all that are tried.
+
+def choose_features(rows: list[np.ndarray], clean: np.ndarray, share: float, least: float) -> tuple[list[int], int]:
+    """Features that mark the toxic documents, and how many of these have none.
+
+    ``rows`` has the features of each toxic document. The strongest feature is taken, its
+    documents count for less from then on, and so on, so that words which merely stand in
+    copies of a toxic text are not taken too. It ends when none has the strength ``least``.
     """
-    weight, chosen = np.ones(len(has)), []
-    while len(chosen) < has.shape[1]:
-        toxic = weight @ has
-        share = len(has) / (len(has) + all_clean)
-        n = toxic + clean
-        strength = toxic * np.log(np.maximum(toxic, 1) / np.maximum(n * share, 1e-9)) \
-            + clean * np.log(np.maximum(clean, 1) / np.maximum(n * (1 - share), 1e-9))
-        strength[toxic < 2 * clean] = 0
+    weight, chosen, toxic = np.ones(len(rows)), [], np.zeros(len(clean))
+    for row in rows:
+        toxic[row] += 1
+    owner = np.repeat(np.arange(len(rows), dtype=np.int32), [len(row) for row in rows])
+    places = np.concatenate([np.empty(0, np.int32), *rows])
+    owner, ends = owner[np.argsort(places, kind="stable")], np.cumsum(toxic).astype(np.int64)
+    while len(chosen) < len(clean):
+        strength = strengths(toxic, clean, share)
         strength[chosen] = 0
         best = int(strength.argmax())
-        if strength[best] < np.log(20 * has.shape[1]):
+        if strength[best] < least:
             break
         chosen.append(best)
-        weight[has[:, best]] *= EXPLAINED
+        for i in owner[ends[best - 1] if best else 0:ends[best]].tolist():
+            toxic[rows[i]] -= weight[i] * (1 - EXPLAINED)
+            weight[i] *= EXPLAINED
     return chosen, int((weight == 1).sum())
 
 
-def fit_toxicity_model(docs: DataFrame, labelled: DataFrame, most: int = TRAINING_DOCUMENTS,
-                       features: int = MODEL_FEATURES) -> ToxicityModel:
+def fit_toxicity_model(docs: DataFrame, labelled: DataFrame, most: int = TRAINING_DOCUMENTS) -> ToxicityModel:
     """Learn from ``labelled`` (doc_id, toxic): all its rows, or the ``most`` with the smallest id hashes.
 
     A document's log-odds are the sum of the weights of the features it has. The character
-    model counts every text of ``docs``.
+    model counts every text of ``docs``. Every feature stronger than chance would make the
+    best of all that are tried can get a weight. Features of exactly the same documents, such
+    as the words that only copies of one text have, are a single trial.
     """
     spark = docs.sparkSession
     characters = character_model(docs)
@@ -259,27 +270,29 @@ def fit_toxicity_model(docs: DataFrame, labelled: DataFrame, most: int = TRAININ
                 bounds = np.searchsorted(owner, np.arange(b - a + 1))
                 yield pa.record_batch({"label": toxic.slice(a, b - a), "features": pa.ListArray.from_arrays(
                     pa.array(bounds, pa.int32()), pa.array(feature, pa.int32()))})
-    rows = marked.mapInArrow(run, "label long, features array<int>").persist()
+    rows = marked.mapInArrow(run, "label long, features array<int>").withColumn("row", F.monotonically_increasing_id()).persist()
     try:
         n, toxic = rows.agg(F.count("*"), F.coalesce(F.sum("label"), F.lit(0))).first()
-        surplus = F.col("t") * F.log(F.col("t") * n / (F.col("n") * max(toxic, 1)))
-        top = rows.select("label", F.explode("features").alias("feature")).groupBy("feature") \
-            .agg(F.sum("label").alias("t"), F.count("*").alias("n")).where((F.col("t") >= 3) & (F.col("n") < 2 * F.col("t"))) \
-            .sort(F.desc(surplus), "feature").limit(features).collect()
-        marks = spark.createDataFrame([(r["feature"], i) for i, r in enumerate(top)], "feature int, place int")
-        held = rows.withColumn("row", F.monotonically_increasing_id()).where("label = 1").select("row", F.explode("features").alias("feature")) \
-            .join(F.broadcast(marks), "feature").groupBy("row").agg(F.collect_list("place").alias("places")).collect()
+        tried = rows.select("label", F.xxhash64("row").alias("mark"), F.explode("features").alias("feature")).groupBy("feature") \
+            .agg(F.sum("label").alias("t"), F.count("*").alias("n"), F.bit_xor("mark").alias("documents")) \
+            .where((F.col("t") >= 3) & (F.col("n") < 2 * F.col("t"))).toArrow()
+        feature, t, having, documents = (tried.column(c).to_numpy() for c in ("feature", "t", "n", "documents"))
+        share, least = toxic / max(n, 1), np.log(20 * max(len(np.unique(documents)), 1))
+        strength = strengths(t.astype(float), (having - t).astype(float), share)
+        order = np.lexsort((feature, -strength))
+        order = order[strength[order] >= least]
+        feature, t, clean = feature[order], t[order], (having - t)[order].astype(float)
+        marks = spark.createDataFrame(pa.table({"feature": pa.array(feature, pa.int32()), "place": pa.array(np.arange(len(feature)), pa.int32())}))
+        held = rows.where("label = 1").select("row", F.explode("features").alias("feature")) \
+            .join(F.broadcast(marks), "feature").groupBy("row").agg(F.collect_list("place").alias("places")).sort("row").toArrow()
     finally:
         rows.unpersist()
-    has = np.zeros((len(held), len(top)), bool)
-    for i, r in enumerate(held):
-        has[i, r["places"]] = True
-    clean = np.array([r["n"] - r["t"] for r in top], float)
-    chosen, unexplained = choose_features(has, clean, n - toxic)
-    base = float(np.log((unexplained + toxic - len(held) + 0.5) / (n - toxic + 10)))
+    places = [part.values.to_numpy()[a:b] for part in held.column("places").chunks
+              for a, b in zip(part.offsets.to_numpy()[:-1], part.offsets.to_numpy()[1:])]
+    chosen, unexplained = choose_features(places, clean, share, least)
+    base = float(np.log((unexplained + toxic - len(places) + 0.5) / (n - toxic + 10)))
     weights = np.zeros(BUCKETS)
-    for i in chosen:
-        weights[top[i]["feature"]] = np.log((has[:, i].sum() + 0.5) / (clean[i] + 0.5)) - base
+    weights[feature[chosen]] = np.log((t[chosen] + 0.5) / (clean[chosen] + 0.5)) - base
     return ToxicityModel(characters, weights, base)
 
 

@@ -50,3 +50,18 @@ def test_odd_rows_and_empty_tables(trained, odd_docs, no_docs):
     unlearned = fit_toxicity_model(no_docs, labels.limit(0))
     assert all(0 <= r["score"] < 0.5 for r in score_toxicity(odd_docs, unlearned).collect())
     assert character_model(no_docs).shape == (27,) * 4
+
+
+def test_copies_of_a_long_toxic_text_hide_no_other_words(spark):
+    rnd = random.Random(8)
+    word = lambda: "".join(rnd.choice("abcdefghijklmnopqrstuvwxyz") for _ in range(9))
+    usual, long_text = [word() for _ in range(200)], " ".join(word() for _ in range(2500))  # made up for the test
+    rows = []
+    for i in range(900):
+        text = [rnd.choice(usual) for _ in range(20)]
+        if i % 10 == 0:
+            text[3] = INSULTS[i // 10 % 4]
+        rows.append((i, long_text if i % 10 == 1 else " ".join(text), int(i % 10 < 2)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    scores = fit_toxicity_model(docs, docs).scores([*(f"{usual[0]} {x}" for x in INSULTS), long_text, " ".join(usual)])
+    assert (scores[:5] > 0.5).all() and scores[5] < 0.5
