@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 from tessera.llm.arrays import column_texts, prefix_hash, span_hashes
 from tessera.sources.tables import read_table
 
-GRAM, WINDOW = 20, 61
+#: Any 20 shared characters share a hash, so a text of 30 still matches one that keeps two thirds of it.
+GRAM, WINDOW = 8, 13
 
 
 def winnow(text: str, gram: int = GRAM, window: int = WINDOW) -> tuple[np.ndarray, np.ndarray]:

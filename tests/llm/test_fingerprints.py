@@ -63,3 +63,10 @@ def test_no_documents(no_docs):
 def test_document_fingerprints_keep_positions(odd_docs):
     for r in document_fingerprints(odd_docs).collect():
         assert len(r["hashes"]) == len(r["positions"])
+
+
+def test_short_texts_match_their_edited_text(spark):
+    rnd = random.Random(4)
+    rows = [(i, "".join(rnd.choice("abcdefghijklmnop ") for _ in range(30 + i % 130))) for i in range(390)]  # made up for the test
+    got = edited_fingerprints(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert got.where("near_edited = 0").count() == 0
