@@ -1,9 +1,10 @@
 """Visible text of web pages, laid out as a reader would see it.
 
-A tree is built from the tags, with the end tags that authors may leave out implied. Then the
-tree is rendered: hidden parts are skipped, blocks start on lines of their own, list items get
-their marks and indents, preformatted text keeps its spacing, and the cells of a table
-are padded to common column widths.
+A tree is built from the tags, with the tags that authors may leave out implied; what stands
+between the cells of a table moves out before it, as in browsers. Then the tree is rendered:
+hidden parts are skipped, blocks start on lines of their own, list items get their marks and
+indents, preformatted text keeps its spacing, and the cells of a table are padded to common
+column widths.
 """
 
 from __future__ import annotations
@@ -22,23 +23,31 @@ from tessera.llm.arrays import column_texts
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 RAW = set("script style textarea title noembed noframes xmp iframe".split())
 HIDDEN = set("head script style template noscript title meta link base noframes noembed iframe object "
-             "audio video canvas svg math datalist param source track area select".split())
+             "audio video canvas datalist param source track area".split())
+#: Elements inside a drawing or formula are named after it, as in "svg text", since their names mean nothing elsewhere.
+HIDDEN |= {f"svg {name}" for name in "title desc metadata defs symbol clippath mask pattern marker".split()}
+HIDDEN |= {"math annotation", "math annotation-xml", "math mphantom"}
+_DRAWN_TEXT = {"svg text", "svg tspan", "svg textpath", "svg a", "svg foreignobject"}
+#: Parts of drawings and formulas that hold usual elements, and usual elements that end a drawing or formula elsewhere.
+_HOLDS_HTML = {"svg foreignobject", "svg desc", "svg title", "math mi", "math mo", "math mn", "math ms", "math mtext", "math annotation-xml"}
+_ENDS_DRAWING = set("b big blockquote body br center code dd div dl dt em embed h1 h2 h3 h4 h5 h6 head hr i img li listing menu meta "
+                    "nobr ol p pre ruby s small span strong strike sub sup table tt u ul var".split())
 BLOCKS = set("address article aside blockquote body center dd details dialog div dl dt fieldset figcaption figure footer "
              "form h1 h2 h3 h4 h5 h6 header hgroup hr html legend li main menu nav ol p pre search section summary table ul".split())
 #: Blocks with an empty line before and after.
 SPACED = set("blockquote dl figure h1 h2 h3 h4 h5 h6 ol p pre table ul menu".split())
 #: Start tags that end an open element, unless one of the fences stands between.
 _ITEM_FENCE = {"ul", "ol", "menu"}
-_TABLE_FENCE = {"table"}
 CLOSED_BY = {
     "li": ({"li"}, _ITEM_FENCE), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}),
     "option": ({"option"}, {"select"}), "optgroup": ({"option", "optgroup"}, {"select"}),
-    "td": ({"td", "th"}, _TABLE_FENCE), "th": ({"td", "th"}, _TABLE_FENCE), "tr": ({"tr"}, _TABLE_FENCE),
-    "thead": ({"thead", "tbody", "tfoot", "caption", "colgroup"}, _TABLE_FENCE),
-    "tbody": ({"thead", "tbody", "tfoot", "caption", "colgroup"}, _TABLE_FENCE),
-    "tfoot": ({"thead", "tbody", "tfoot", "caption", "colgroup"}, _TABLE_FENCE),
     "body": ({"head"}, set()),
 }
+_SECTIONS = {"thead", "tbody", "tfoot"}
+_CELLS = {"td", "th"}
+_TABLE_PARTS = _SECTIONS | _CELLS | {"caption", "colgroup", "col", "tr"}
+#: Elements that hold only parts of a table.
+_BETWEEN_CELLS = _SECTIONS | {"table", "colgroup", "tr"}
 _PARAGRAPH_FENCE = {"button", "td", "th", "caption", "table", "object", "template"}
 _FENCED_ENDS = {"table", "td", "th", "caption", "body", "html"}
 
@@ -46,6 +55,8 @@ _TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]
 _ATTRIBUTE = re.compile(r"([^\s=/\"'>]+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+)))?")
 _INVISIBLE = re.compile(r"(?:^|;)\s*(?:display\s*:\s*none|visibility\s*:\s*(?:hidden|collapse))", re.I)
 _BLANKS = re.compile(r"[ \t\n\r\f]+")
+#: A slash at the end of a tag that belongs to an unquoted value.
+_VALUE_SLASH = re.compile(r"=\s*[^\s\"'>]+/\Z")
 
 
 @dataclass(slots=True)
@@ -57,7 +68,7 @@ class Element:
 
 
 def parse(html: str) -> Element:
-    """Tree of a page, with implied end tags; unclosed and stray tags do no harm."""
+    """Tree of a page, with implied tags; unclosed and stray tags do no harm."""
     root = Element("html")
     stack, at = [root], 0
 
@@ -69,18 +80,61 @@ def parse(html: str) -> Element:
             if stack[i].name in fences:
                 return
 
+    def innermost(*names: str) -> int:
+        """Place of the last open element with one of the names, or 0."""
+        return next((i for i in range(len(stack) - 1, 0, -1) if stack[i].name in names), 0)
+
+    def add(node: Element | str) -> None:
+        """Put a node into the open element, or before the table if it stands between cells."""
+        if isinstance(node, str) and stack[-1].name.partition(" ")[0] == "svg" and stack[-1].name not in _DRAWN_TEXT:
+            return
+        if stack[-1].name in _BETWEEN_CELLS and (node.strip() if isinstance(node, str) else node.name not in _TABLE_PARTS):
+            stack[innermost("table") - 1].children.insert(-1, node)  # an open table is its parent's last child
+        else:
+            stack[-1].children.append(node)
+
+    def open_part(name: str) -> bool:
+        """Close what a part of a table ends and imply its row; False outside of tables."""
+        at = innermost("table", "template")
+        if not at or stack[at].name == "template":
+            return False
+        at += 1
+        if name in _CELLS or name == "tr":
+            at += at < len(stack) and stack[at].name in _SECTIONS
+        if name in _CELLS:
+            at += at < len(stack) and stack[at].name == "tr"
+        del stack[at:]
+        if name in _CELLS and stack[-1].name != "tr":
+            add(row := Element("tr"))
+            stack.append(row)
+        return True
+
     while found := _TOKEN.search(html, at):
         if found.start() > at:
-            stack[-1].children.append(unescape(html[at:found.start()]))
+            add(unescape(html[at:found.start()]))
         at = found.end()
         if not found[2]:
             continue
         name = found[2].lower()
         if found[1]:
-            close({name}, _FENCED_ENDS - {name} if name not in ("table", "body", "html") else set())
+            close({name, f"svg {name}", f"math {name}"}, {"table", "template"} if name in _TABLE_PARTS else
+                  _FENCED_ENDS - {name} if name not in ("table", "body", "html") else set())
             continue
-        if name == "html":
+        closed = found[3].endswith("/") and not _VALUE_SLASH.search(found[3])
+        around = stack[-1].name.partition(" ")[0]
+        if around in ("svg", "math") and stack[-1].name not in _HOLDS_HTML:
+            if name in _ENDS_DRAWING:
+                close({"svg", "math"}, set())
+            else:
+                name = f"{around} {name}"
+        if name == "html" or name == "form" and stack[-1].name in _BETWEEN_CELLS or name in _TABLE_PARTS and not open_part(name):
             continue
+        if name == "table" and stack[outer := innermost("table", "td", "th", "caption", "template")].name == "table":
+            del stack[outer:]
+        if name in ("select", "input", "textarea") and (outer := innermost("select")):
+            del stack[outer:]
+            if name == "select":
+                continue
         if name in CLOSED_BY:
             close(*CLOSED_BY[name])
         if name in BLOCKS:
@@ -88,7 +142,9 @@ def parse(html: str) -> Element:
         if stack[-1].name == "head" and name not in HIDDEN:
             stack.pop()
         element = Element(name, {k.lower(): unescape(a or b or c) for k, a, b, c in reversed(_ATTRIBUTE.findall(found[3]))} if found[3] else {})
-        stack[-1].children.append(element)
+        add(element)
+        if closed and name.partition(" ")[0] in ("svg", "math"):
+            continue
         if name in RAW:
             end = re.compile(f"</{re.escape(name)}\\s*>", re.I).search(html, at)
             element.children.append(html[at:end.start() if end else len(html)])
@@ -96,7 +152,7 @@ def parse(html: str) -> Element:
         elif name not in VOID:
             stack.append(element)
     if at < len(html):
-        stack[-1].children.append(unescape(html[at:]))
+        add(unescape(html[at:]))
     return root
 
 
@@ -104,7 +160,8 @@ def visible(element: Element) -> bool:
     """Whether a reader sees the element."""
     a = element.attributes
     return not (element.name in HIDDEN or "hidden" in a and a["hidden"].lower() != "until-found"
-                or a and _INVISIBLE.search(a.get("style", "")) or element.name == "dialog" and "open" not in a)
+                or a and _INVISIBLE.search(a.get("style", ""))
+                or element.name.startswith("svg ") and (a.get("display") == "none" or a.get("visibility") == "hidden") or element.name == "dialog" and "open" not in a)
 
 
 def text_width(text: str) -> int:
@@ -198,6 +255,40 @@ def _table(element: Element, page: Page) -> None:
                 page.block([line])
 
 
+def _inner_text(element: Element) -> str:
+    """Visible text of an element on one line."""
+    parts, work = [], list(reversed(element.children))
+    while work:
+        node = work.pop()
+        if isinstance(node, str):
+            parts.append(node)
+        elif visible(node):
+            work.extend(reversed(node.children))
+    return _BLANKS.sub(" ", "".join(parts)).strip()
+
+
+def _select(element: Element, page: Page) -> None:
+    """All options of a list box, one a line; otherwise the selected option, or else the first."""
+    size = element.attributes.get("size", "").strip()
+    listed = "multiple" in element.attributes or size.isdecimal() and int(size) > 1
+    options, work = [], list(reversed(element.children))
+    while work:
+        node = work.pop()
+        if isinstance(node, str) or listed and not visible(node):
+            continue
+        if node.name == "option" or node.name == "optgroup" and listed:
+            options.append(node)
+        if node.name != "option":
+            work.extend(reversed(node.children))
+    if not listed:
+        options = [o for o in options if "selected" in o.attributes][-1:] or [o for o in options if "disabled" not in o.attributes][:1]
+    texts = [o.attributes.get("label") or (_inner_text(o) if o.name == "option" else "") for o in options]
+    if listed:
+        page.block([t for t in texts if t])
+    else:
+        page.write("".join(texts))
+
+
 def _rendered(element: Element) -> list[str]:
     page = Page()
     _render(element, page)
@@ -225,6 +316,8 @@ def _render(top: Element, page: Page) -> None:
         elif node.name == "input":
             if node.attributes.get("type", "text").lower() in ("button", "submit", "reset", "text"):
                 page.write(node.attributes.get("value", ""))
+        elif node.name == "select":
+            _select(node, page)
         elif node.name in ("table", "ul", "ol", "menu"):
             page.end_line()
             page.gap |= top.name != "li"
@@ -241,6 +334,9 @@ def _render(top: Element, page: Page) -> None:
                     page.end_line()
                     page.gap |= spaced
                 work.append((after, False))
+            if node.name == "svg text":  # each text of a drawing has a place of its own
+                page.write(" ")
+                work.append((" ", False))
             work.extend((c, inner) for c in reversed(node.children))
 
 

@@ -17,6 +17,21 @@ CASES = [  # made up for the tests
     ("<table><tr><td>日本<td>x<tr><td>abcd<td>y</table>", "日本  x\nabcd  y"),
     ("<h1>Head</h1>text<h2>Next</h2><div>a</div><div>b</div>", "Head\n\ntext\n\nNext\n\na\nb"),
     ("<head><meta charset=x><title>t</title><p>body", "body"),
+    ("<table><thead><th>A<th>B</thead><tbody><td>1<td>2</table>", "A  B\n1  2"),
+    ("<table><td>a<td>b<tr><td>c</table>", "a  b\nc"),
+    ("<table><tr><form><td>x</td></form></tr></table>", "x"),
+    ("<table><tr>lost<td>x</td><b>bold</b><td>y</td></tr>end</table>after", "lostboldend\n\nx  y\n\nafter"),
+    ("<table><tr><td>a</tr>between<div>block<tr><td>b</table>", "between\nblock\n\na\nb"),
+    ("<table><tr><td>a<table><tr><td>in</table>b<td>c</table>", "a   c\nin\nb"),
+    ("<table><tr><td>a</td><table><tr><td>b</table>", "a\n\nb"), ("<td>no table</td> here", "no table here"),
+    ("<table><template><tr><td>x</template><tr><td>y</table>", "y"),
+    ("so <math><mi>x</mi><mo>=</mo><mn>2</mn><annotation>x=2</annotation></math>.", "so x=2."),
+    ("<svg>old<title>t</title><g><path d='M0'/><text>Jan</text><text>Feb <tspan>2</tspan></text></g></svg><p>on", "Jan Feb 2\n\non"),
+    ("copy <path> to <filter> it", "copy to it"), ("<svg class='x'/>a<svg><path d=M0><p>b", "a\n\nb"),
+    ("<svg><foreignObject><div>in</div></foreignObject><defs><text>no</text></defs></svg>", "in"),
+    ("<svg><style/><defs/><text/><text>a</text></svg>b<svg/>c", "a bc"),
+    ("in <select><option>red<option selected>blue</select> or <select><option>one<option>two</select>", "in blue or one"),
+    ("<select multiple><optgroup label=g><option>a<option>b</select>", "g\na\nb"),
 ]
 
 
