@@ -12,7 +12,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 
@@ -26,20 +26,19 @@ class GramStats:
     means: np.ndarray
 
 
-def gram_statistics(df: DataFrame, features: list[str], target: str,
-                    intercept: bool = True) -> GramStats:
-    """Sums of products of the design columns (and an intercept) in one aggregate."""
+def _products(features: list[str], target: str, intercept: bool) -> list[Column]:
     cols = ([F.lit(1.0)] if intercept else []) + [F.col(f).cast("double") for f in features]
-    terms = (["intercept"] if intercept else []) + list(features)
     y = F.col(target).cast("double")
-    d = len(cols)
-    aggs = [F.count(F.lit(1)).alias("n"), F.sum(y * y).alias("yy")]
-    for i in range(d):
-        aggs.append(F.sum(cols[i] * y).alias(f"xy{i}"))
-        for j in range(i, d):
-            aggs.append(F.sum(cols[i] * cols[j]).alias(f"xx{i}_{j}"))
-    row = df.agg(*aggs).first()
-    n = int(row["n"])
+    sums = [F.count(F.lit(1)).alias("n"), F.sum(y * y).alias("yy")]
+    for i, x in enumerate(cols):
+        sums.append(F.sum(x * y).alias(f"xy{i}"))
+        sums += [F.sum(x * cols[j]).alias(f"xx{i}_{j}") for j in range(i, len(cols))]
+    return sums
+
+
+def _from_sums(row: Row, features: list[str], intercept: bool) -> GramStats:
+    terms = (["intercept"] if intercept else []) + list(features)
+    n, d = int(row["n"]), len(terms)
     xtx = np.zeros((d, d))
     xty = np.zeros(d)
     for i in range(d):
@@ -50,6 +49,26 @@ def gram_statistics(df: DataFrame, features: list[str], target: str,
     return GramStats(terms, n, xtx, xty, float(row["yy"] or 0.0), means)
 
 
+def gram_statistics(df: DataFrame, features: list[str], target: str,
+                    intercept: bool = True) -> GramStats:
+    """Sums of products of the design columns (and an intercept) in one aggregate."""
+    return _from_sums(df.agg(*_products(features, target, intercept)).first(), features, intercept)
+
+
+def gram_by_fold(df: DataFrame, features: list[str], target: str, fold: str) -> tuple[dict[int, GramStats], dict[int, np.ndarray]]:
+    """Sums of products of each fold's rows, and each feature's smallest and largest value there."""
+    ends = [f(c).cast("double").alias(f"{name}_{c}") for c in features for name, f in (("lo", F.min), ("hi", F.max))]
+    rows = df.groupBy(fold).agg(*_products(features, target, True), *ends).collect()
+    return ({r[fold]: _from_sums(r, features, True) for r in rows},
+            {r[fold]: np.array([[r[f"lo_{c}"], r[f"hi_{c}"]] for c in features]) for r in rows})
+
+
+def combined(parts: list[GramStats]) -> GramStats:
+    """Statistics of the rows of all parts together."""
+    n, xtx = sum(p.n for p in parts), sum(p.xtx for p in parts)
+    return GramStats(parts[0].terms, n, xtx, sum(p.xty for p in parts), sum(p.yty for p in parts), xtx[0] / n)
+
+
 def ols(stats: GramStats) -> np.ndarray | None:
     """Least-squares coefficients; None when the design is rank-deficient."""
     if stats.n == 0 or np.linalg.matrix_rank(stats.xtx) < len(stats.terms):
