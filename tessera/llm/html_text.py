@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import re
 import unicodedata
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 from html import unescape
 
@@ -51,12 +51,18 @@ _BETWEEN_CELLS = _SECTIONS | {"table", "colgroup", "tr"}
 _PARAGRAPH_FENCE = {"button", "td", "th", "caption", "table", "object", "template"}
 _FENCED_ENDS = {"table", "td", "th", "caption", "body", "html"}
 
-_TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S)
-_ATTRIBUTE = re.compile(r"([^\s=/\"'>]+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+)))?")
-_INVISIBLE = re.compile(r"(?:^|;)\s*(?:display\s*:\s*none|visibility\s*:\s*(?:hidden|collapse))", re.I)
+_SPACE = r"[ \t\n\f\r]"
+_NAME = re.compile(r"</?([a-zA-Z][^ \t\n\f\r/>]*+)")
+_COMMENT = re.compile(r"<!--(?:-?>|.*?(?:--!?>|\Z))|<(?:[!?]|/(?=[^a-zA-Z]))[^>]*+>?", re.S)
+_TAG_END = re.compile(r"[ \t\n\f\r/]*+>")
+#: A name and perhaps a value. A quote opens a value only right after the equals sign.
+_ATTRIBUTE = re.compile(rf"(?:{_SPACE}|/)*+([^ \t\n\f\r/>][^ \t\n\f\r/>=]*+)"
+                        rf"(?:{_SPACE}*+=(?:{_SPACE})*+(?:\"([^\"]*+)\"?|'([^']*+)'?|([^ \t\n\f\r>]*+)))?+")
+_NO_DISPLAY = re.compile(r"(?:^|;)\s*display\s*:\s*none", re.I)
+_VISIBILITY = re.compile(r"(?:^|;)\s*visibility\s*:\s*(hidden|collapse|visible)", re.I)
 _BLANKS = re.compile(r"[ \t\n\r\f]+")
-#: A slash at the end of a tag that belongs to an unquoted value.
-_VALUE_SLASH = re.compile(r"=\s*[^\s\"'>]+/\Z")
+#: Inputs that show something else than their value.
+_WITHOUT_VALUE = {"hidden", "checkbox", "radio", "password", "file", "range", "color", "image"}
 
 
 @dataclass(slots=True)
@@ -67,22 +73,54 @@ class Element:
     children: list = field(default_factory=list)
 
 
+def read_tag(html: str, at: int) -> tuple[str, dict[str, str], bool, int] | None:
+    """Name, attributes, closing slash and end of the tag that starts at ``at``; None if it never ends."""
+    name = _NAME.match(html, at)
+    at, attributes = name.end(), {}
+    while not (end := _TAG_END.match(html, at)):
+        found = _ATTRIBUTE.match(html, at)
+        if not found or found.end() == len(html):
+            return None
+        attributes.setdefault(found[1].lower(), unescape(found[2] or found[3] or found[4] or ""))
+        at = found.end()
+    return name[1].lower(), attributes, end[0].endswith("/>"), end.end()
+
+
+class _OpenElements(list):
+    """Open elements, outermost first, with the places of every name, so that no search walks through them."""
+
+    def __init__(self, root: Element):
+        super().__init__([root])
+        self.places: dict[str, list[int]] = {}
+
+    def push(self, element: Element) -> None:
+        self.places.setdefault(element.name, []).append(len(self))
+        self.append(element)
+
+    def cut(self, size: int) -> None:
+        """Close all elements from place ``size`` on."""
+        while len(self) > size:
+            self.places[self.pop().name].pop()
+
+    def innermost(self, names: Iterable[str]) -> int:
+        """Place of the last open element with one of the names, or 0."""
+        return max((p[-1] for n in names if (p := self.places.get(n))), default=0)
+
+
 def parse(html: str) -> Element:
-    """Tree of a page, with implied tags; unclosed and stray tags do no harm."""
+    """Tree of a page, with implied tags; unclosed and stray tags do no harm.
+
+    A tag that never ends takes the rest of the page with it, as in browsers.
+    """
     root = Element("html")
-    stack, at = [root], 0
+    stack, at = _OpenElements(root), 0
 
     def close(names: set[str], fences: set[str]) -> None:
-        for i in range(len(stack) - 1, 0, -1):
-            if stack[i].name in names:
-                del stack[i:]
-                return
-            if stack[i].name in fences:
-                return
+        if (place := stack.innermost(names)) > stack.innermost(fences):
+            stack.cut(place)
 
     def innermost(*names: str) -> int:
-        """Place of the last open element with one of the names, or 0."""
-        return next((i for i in range(len(stack) - 1, 0, -1) if stack[i].name in names), 0)
+        return stack.innermost(names)
 
     def add(node: Element | str) -> None:
         """Put a node into the open element, or before the table if it stands between cells."""
@@ -103,24 +141,32 @@ def parse(html: str) -> Element:
             at += at < len(stack) and stack[at].name in _SECTIONS
         if name in _CELLS:
             at += at < len(stack) and stack[at].name == "tr"
-        del stack[at:]
+        stack.cut(at)
         if name in _CELLS and stack[-1].name != "tr":
             add(row := Element("tr"))
-            stack.append(row)
+            stack.push(row)
         return True
 
-    while found := _TOKEN.search(html, at):
-        if found.start() > at:
-            add(unescape(html[at:found.start()]))
-        at = found.end()
-        if not found[2]:
+    while at < len(html):
+        start = html.find("<", at)
+        if start != at:
+            add(unescape(html[at:start if start >= 0 else len(html)]))
+            if start < 0:
+                break
+        if skipped := _COMMENT.match(html, start):
+            at = skipped.end()
+            continue
+        if not _NAME.match(html, start):
+            add("<")
+            at = start + 1
             continue
-        name = found[2].lower()
-        if found[1]:
+        if not (tag := read_tag(html, start)):
+            break
+        name, attributes, closed, at = tag
+        if html[start + 1] == "/":
             close({name, f"svg {name}", f"math {name}"}, {"table", "template"} if name in _TABLE_PARTS else
                   _FENCED_ENDS - {name} if name not in ("table", "body", "html") else set())
             continue
-        closed = found[3].endswith("/") and not _VALUE_SLASH.search(found[3])
         around = stack[-1].name.partition(" ")[0]
         if around in ("svg", "math") and stack[-1].name not in _HOLDS_HTML:
             if name in _ENDS_DRAWING:
@@ -130,9 +176,9 @@ def parse(html: str) -> Element:
         if name == "html" or name == "form" and stack[-1].name in _BETWEEN_CELLS or name in _TABLE_PARTS and not open_part(name):
             continue
         if name == "table" and stack[outer := innermost("table", "td", "th", "caption", "template")].name == "table":
-            del stack[outer:]
+            stack.cut(outer)
         if name in ("select", "input", "textarea") and (outer := innermost("select")):
-            del stack[outer:]
+            stack.cut(outer)
             if name == "select":
                 continue
         if name in CLOSED_BY:
@@ -140,28 +186,34 @@ def parse(html: str) -> Element:
         if name in BLOCKS:
             close({"p"}, _PARAGRAPH_FENCE)
         if stack[-1].name == "head" and name not in HIDDEN:
-            stack.pop()
-        element = Element(name, {k.lower(): unescape(a or b or c) for k, a, b, c in reversed(_ATTRIBUTE.findall(found[3]))} if found[3] else {})
+            stack.cut(len(stack) - 1)
+        element = Element(name, attributes)
         add(element)
         if closed and name.partition(" ")[0] in ("svg", "math"):
             continue
         if name in RAW:
-            end = re.compile(f"</{re.escape(name)}\\s*>", re.I).search(html, at)
+            end = re.compile(rf"</{re.escape(name)}(?=[ \t\n\f\r/>])", re.I).search(html, at)
             element.children.append(html[at:end.start() if end else len(html)])
-            at = end.end() if end else len(html)
+            tag = end and read_tag(html, end.start())
+            at = tag[3] if tag else len(html)
         elif name not in VOID:
-            stack.append(element)
-    if at < len(html):
-        add(unescape(html[at:]))
+            stack.push(element)
     return root
 
 
-def visible(element: Element) -> bool:
-    """Whether a reader sees the element."""
+def displayed(element: Element) -> bool:
+    """Whether the element takes part in the page; its own visibility is another matter."""
     a = element.attributes
     return not (element.name in HIDDEN or "hidden" in a and a["hidden"].lower() != "until-found"
-                or a and _INVISIBLE.search(a.get("style", ""))
-                or element.name.startswith("svg ") and (a.get("display") == "none" or a.get("visibility") == "hidden") or element.name == "dialog" and "open" not in a)
+                or a and _NO_DISPLAY.search(a.get("style", "")) or element.name.startswith("svg ") and a.get("display") == "none"
+                or element.name == "dialog" and "open" not in a)
+
+
+def _seen(element: Element, inherited: bool) -> bool:
+    """Whether the element's own text is visible: hidden elements may hold visible ones."""
+    stated = _VISIBILITY.findall(element.attributes.get("style", "")) or element.name.startswith("svg ") and [
+        element.attributes.get("visibility", "")]
+    return stated[-1].lower() == "visible" if stated and stated[-1] else inherited
 
 
 def text_width(text: str) -> int:
@@ -175,30 +227,33 @@ class Page:
 
     def __init__(self):
         self.lines: list[str] = []
-        self.line, self.gap = "", False
+        self.line: list[str] = []  # parts of the unfinished line, none of them empty
+        self.gap = False
 
     def write(self, text: str, keep: bool = False) -> None:
         if keep:
             first, *rest = text.replace("\r\n", "\n").replace("\r", "\n").split("\n")
             self._put(first)
             for line in rest:
-                self.lines.append(self.line.rstrip())
-                self.line = line
+                self.lines.append("".join(self.line).rstrip())
+                self.line = [line] if line else []
             return
         text = _BLANKS.sub(" ", text)
-        self._put(text[1:] if text[:1] == " " and (not self.line or self.line[-1] == " ") else text)
+        self._put(text[1:] if text[:1] == " " and (not self.line or self.line[-1][-1] == " ") else text)
 
     def _put(self, text: str) -> None:
         if text and self.gap and not self.line:
             if self.lines and self.lines[-1]:
                 self.lines.append("")
             self.gap = False
-        self.line += text
+        if text:
+            self.line.append(text)
 
     def end_line(self, always: bool = False) -> None:
-        if self.line.strip() or always:
-            self.lines.append(self.line.rstrip())
-        self.line = ""
+        line = "".join(self.line)
+        if always or line.strip():
+            self.lines.append(line.rstrip())
+        self.line = []
 
     def block(self, lines: list[str], first: str = "", other: str = "") -> None:
         """Add finished lines, the first with its own margin."""
@@ -217,7 +272,7 @@ class Page:
 
 def _table_rows(element: Element) -> Iterator[Element]:
     for child in element.children:
-        if isinstance(child, Element) and visible(child):
+        if isinstance(child, Element) and displayed(child):
             if child.name == "tr":
                 yield child
             elif child.name in ("thead", "tbody", "tfoot"):
@@ -227,7 +282,7 @@ def _table_rows(element: Element) -> Iterator[Element]:
 def _table(element: Element, page: Page) -> None:
     """Captions, then rows of cells padded to the widths of their columns."""
     rest = [c for c in element.children if isinstance(c, str) and c.strip() or isinstance(c, Element)
-            and c.name not in ("tr", "thead", "tbody", "tfoot", "colgroup", "col") and visible(c)]
+            and c.name not in ("tr", "thead", "tbody", "tfoot", "colgroup", "col") and displayed(c)]
     for child in rest:
         page.block(_rendered(Element("div", {}, [child])))
     rows, below = [], {}
@@ -238,7 +293,7 @@ def _table(element: Element, page: Page) -> None:
             while below.get(len(cells), 0) > 0:
                 below[len(cells)] -= 1
                 cells.append([""])
-        for cell in (c for c in row.children if isinstance(c, Element) and c.name in ("td", "th") and visible(c)):
+        for cell in (c for c in row.children if isinstance(c, Element) and c.name in ("td", "th") and displayed(c)):
             fill()
             span = lambda name: min(int(v), 1000) if (v := cell.attributes.get(name, "").strip()).isdecimal() and int(v) else 1
             for i in range(span("colspan")):
@@ -262,7 +317,7 @@ def _inner_text(element: Element) -> str:
         node = work.pop()
         if isinstance(node, str):
             parts.append(node)
-        elif visible(node):
+        elif displayed(node):
             work.extend(reversed(node.children))
     return _BLANKS.sub(" ", "".join(parts)).strip()
 
@@ -274,7 +329,7 @@ def _select(element: Element, page: Page) -> None:
     options, work = [], list(reversed(element.children))
     while work:
         node = work.pop()
-        if isinstance(node, str) or listed and not visible(node):
+        if isinstance(node, str) or listed and not displayed(node):
             continue
         if node.name == "option" or node.name == "optgroup" and listed:
             options.append(node)
@@ -305,7 +360,7 @@ def _render(top: Element, page: Page) -> None:
             node()
         elif isinstance(node, str):
             page.write(node, keep or preformatted)
-        elif not visible(node):
+        elif not displayed(node):
             continue
         elif node.name == "br":
             page.end_line(True)
@@ -314,8 +369,9 @@ def _render(top: Element, page: Page) -> None:
         elif node.name == "img":
             page.write(node.attributes.get("alt", ""))
         elif node.name == "input":
-            if node.attributes.get("type", "text").lower() in ("button", "submit", "reset", "text"):
-                page.write(node.attributes.get("value", ""))
+            kind = node.attributes.get("type", "text").lower()
+            if kind not in _WITHOUT_VALUE or kind == "image":
+                page.write(node.attributes.get("alt" if kind == "image" else "value", ""))
         elif node.name == "select":
             _select(node, page)
         elif node.name in ("table", "ul", "ol", "menu"):
@@ -348,7 +404,7 @@ def _list(element: Element, page: Page) -> None:
         if isinstance(child, str):
             if child.strip():
                 page.block([_BLANKS.sub(" ", child).strip()])
-        elif visible(child):
+        elif displayed(child):
             mark = f"{number}. " if element.name == "ol" else "- "
             if child.name == "li":
                 page.block(_rendered(child) or [""], mark, " " * len(mark))
@@ -361,24 +417,30 @@ def _list(element: Element, page: Page) -> None:
 DEEPEST = 60
 
 
-def _flatten(root: Element) -> None:
-    """Turn lists and tables below DEEPEST others into plain blocks, without recursion."""
-    work = [(root, 0)]
+def _settle(root: Element) -> None:
+    """Take out invisible text and closed details, and turn lists and tables below DEEPEST others into plain blocks."""
+    work = [(root, 0, True)]
     while work:
-        element, depth = work.pop()
+        element, depth, seen = work.pop()
+        seen = _seen(element, seen)
         if element.name in ("table", "ul", "ol", "menu"):
             depth += 1
             if depth > DEEPEST:
                 element.name = "div"
         elif depth > DEEPEST and element.name in ("li", "td", "th", "tr"):
             element.name = "div"
-        work.extend((c, depth) for c in element.children if isinstance(c, Element))
+        if element.name == "details" and "open" not in element.attributes:
+            element.children = [c for c in element.children if isinstance(c, Element) and c.name == "summary"][:1]
+        if not seen:
+            element.children = [c for c in element.children if isinstance(c, Element) and (
+                c.name not in ("img", "input", "select") or _seen(c, False))]
+        work.extend((c, depth, seen) for c in element.children if isinstance(c, Element))
 
 
 def page_text(html: str) -> str:
     """All visible text of a page."""
     root = parse(html)
-    _flatten(root)
+    _settle(root)
     return "\n".join(line.replace("\xa0", " ") for line in _rendered(root))
 
 

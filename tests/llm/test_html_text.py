@@ -1,3 +1,5 @@
+import time
+
 import pytest
 
 from tessera.llm.html_text import extract_text, page_text
@@ -32,6 +34,14 @@ CASES = [  # made up for the tests
     ("<svg><style/><defs/><text/><text>a</text></svg>b<svg/>c", "a bc"),
     ("in <select><option>red<option selected>blue</select> or <select><option>one<option>two</select>", "in blue or one"),
     ("<select multiple><optgroup label=g><option>a<option>b</select>", "g\na\nb"),
+    ("<p don't>Visible text isn't lost</p>", "Visible text isn't lost"), ("<a href=it's>kept</a> it's", "kept it's"),
+    ('<img alt="5" tall"> high', "5 high"), ("<a title='>' href = \"x>y\">in</a>", "in"), ("<a href=x/>in</a>", "in"),
+    ("a<!-->b<!--->c<!-- d --!>e<!-- > -->f</>g</ x>h<?php x>i<!doctype", "abcefghi"), ("<!-- open <p>x", ""),
+    ("<div style='visibility:hidden'>no<b style='visibility: visible'>yes</b><img alt=no><i>no</i></div>!", "yes\n!"),
+    ("<div style='display:none'>no<b style='visibility: visible'>no</b></div>!", "!"),
+    ("<input type=email value=a@b.c> <input type=hidden value=x><input type=password value=x><input type=image alt=go value=x>", "a@b.c go"),
+    ("<details><summary>More</summary>closed</details><details open><summary>Less</summary>open</details>", "More\nLess\nopen"),
+    ("seen <a href='x", "seen"), ("seen <a <b>still</b>", "seen still"), ("<textarea>a</textarea x>b", "ab"), ("a < b <3 </ <", "a < b <3"),
 ]
 
 
@@ -46,6 +56,16 @@ def test_deep_and_long_pages():
     assert page_text("<p>word " * 20_000).count("word") == 20_000
 
 
+@pytest.mark.parametrize("piece", ["<a ", "<b>", "<b>x", "</i>", "<b></i>", "<td><div>", "<p><table><td><b><div>", "<", "<!--", "a='", "<a b='c' ", "<ul>", "</", "<!", "<svg><i>"])
+def test_time_grows_with_length_only(piece):
+    """No page stalls a task: ten times the length takes about ten times as long."""
+    def seconds(copies):
+        start = time.process_time()
+        page_text("<p>" + piece * copies)
+        return time.process_time() - start
+    assert seconds(40_000) < 30 * max(seconds(4_000), 0.01)
+
+
 def test_rows(spark):
     pages = spark.createDataFrame([(1, "u", "<p>a"), (1, "u", "<p>a"), (None, None, None)], "page_id long, url string, html string")
     assert sorted((tuple(r) for r in extract_text(pages).collect()), key=str) == [(1, "u", "a"), (1, "u", "a"), (None, None, "")]
