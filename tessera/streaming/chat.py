@@ -1,10 +1,10 @@
 """Structured Streaming jobs over the chat event log.
 
 A source is the table's own path: one Parquet file, or a folder that part files arrive in.
-Every micro-batch writes only its own partial result, in a folder named by the batch id. A batch
-that is replayed after a failure overwrites that folder, so restarts neither lose nor double
-anything. Readers combine the partial results. No folder is ever listed by the driver and
-no table is rewritten, so the work grows with the events alone and any shared storage will do.
+Events and pairs go to Spark's own file sink, which stores each batch exactly once. Hourly statistics and
+the user registry are tables that each batch brings up to date: Spark keeps the running values as state,
+and only partitions with changed rows are written anew. The analytics refresh stores each batch's rows in
+a folder named by the batch id, which a replay overwrites; readers take the latest.
 """
 
 from __future__ import annotations
@@ -19,6 +19,8 @@ from pyspark.sql.streaming import StreamingQuery
 from tessera.plans import chat
 from tessera.session import scratch_path
 from tessera.sources.tables import SCHEMAS, read_table, table_path
+from tessera.streaming import pairs
+from tessera.streaming.upsert import keep_state_on_disk, path_exists, upsert_partitions
 
 
 def _write_part(df: DataFrame, path: str, batch_id: int) -> None:
@@ -26,11 +28,6 @@ def _write_part(df: DataFrame, path: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
 
 
-def _parts(spark: SparkSession, path: str) -> DataFrame:
-    """The partial results of all batches."""
-    return spark.read.parquet(path).drop("batch")
-
-
 def action_stream(spark: SparkSession, source: str, files_per_trigger: int = 64) -> DataFrame:
     """The chat event log at ``source``, a file or a folder of files, as a stream with an explicit schema."""
     source = source.rstrip("/")
@@ -44,37 +41,60 @@ def _run(query_builder, checkpoint: str, available_now: bool = True, processing_
     return w.start()
 
 
+def _to_files(stream: DataFrame, out_dir: str, name: str) -> StreamingQuery:
+    """Append a stream's rows to the table ``out_dir/name``, each exactly once."""
+    sink = stream.writeStream.format("parquet").option("path", f"{out_dir}/{name}")
+    return _run(sink, f"{out_dir}/_checkpoint_{name}")
+
+
 # --------------------------------------------------------------------------- ingest and user registry
 
+#: Parts of the registry; a batch rewrites those with new users only.
+REGISTRY_PARTS = 64
+
 
 def ingest_actions(spark: SparkSession, source: str, out_dir: str, files_per_trigger: int = 64) -> StreamingQuery:
-    """Append events to ``out_dir/events`` and each batch's first event per user to ``out_dir/firsts``."""
-    def first_seen(events: DataFrame) -> DataFrame:
-        return events.groupBy("user_id").agg(F.min("timestamp").alias("seen"))
+    """Append events, columns unchanged, to ``out_dir/events``."""
+    return _to_files(action_stream(spark, source, files_per_trigger), out_dir, "events")
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        _write_part(batch, f"{out_dir}/events", batch_id)
-        _write_part(first_seen(batch), f"{out_dir}/firsts", batch_id)
 
-    nothing = spark.createDataFrame([], SCHEMAS["chat_actions"])
-    handle(nothing, -1)
-    return _run(action_stream(spark, source, files_per_trigger).writeStream.foreachBatch(handle), f"{out_dir}/_checkpoint_ingest")
+def _registry_rows(rows: DataFrame, before: bool) -> DataFrame:
+    part = F.pmod(F.xxhash64("user_id"), F.lit(REGISTRY_PARTS)).cast("int")
+    return rows.select("user_id", "first_seen", F.lit(before).alias("registered_before"), part.alias("part"))
+
 
+def register_users(spark: SparkSession, source: str, users: DataFrame, out_dir: str, files_per_trigger: int = 64) -> StreamingQuery:
+    """Keep the registry ``out_dir/users``: all of ``users``, and whoever the events show for the first time.
 
-def user_registry(spark: SparkSession, users: DataFrame, out_dir: str) -> DataFrame:
-    """All users: registered ones keep their first_seen, others take their earliest ingested event."""
-    firsts = _parts(spark, f"{out_dir}/firsts").groupBy("user_id").agg(F.min("seen").alias("seen"))
-    known = users.select("user_id", "first_seen", F.lit(True).alias("known"))
-    return known.join(firsts, "user_id", "full").select(
-        "user_id", F.when(F.col("known"), F.col("first_seen")).otherwise(F.col("seen")).alias("first_seen"),
-        F.coalesce("known", F.lit(False)).alias("registered_before"))
+    Registered users keep their first_seen; others have their earliest event's time, however late it arrives.
+    """
+    keep_state_on_disk(spark)
+    path = f"{out_dir}/users"
+    if not path_exists(spark, f"{path}/_SUCCESS"):
+        _registry_rows(users, True).write.mode("overwrite").partitionBy("part").parquet(path)
+
+    def unknown(changed: DataFrame, stored: DataFrame) -> DataFrame:
+        settled = stored.select("user_id", "registered_before", F.col("first_seen").alias("stored"))
+        return changed.join(settled, (changed.user_id == settled.user_id) & (
+            settled.registered_before | (settled.stored == changed.first_seen)), "left_anti")
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        upsert_partitions(_registry_rows(batch, False), path, ["user_id"], "part", batch_id, unknown)
+    firsts = action_stream(spark, source, files_per_trigger).groupBy("user_id").agg(F.min("timestamp").alias("first_seen"))
+    return _run(firsts.writeStream.outputMode("update").foreachBatch(handle), f"{out_dir}/_checkpoint_users")
+
+
+def user_registry(spark: SparkSession, out_dir: str) -> DataFrame:
+    """All users with the time they were first seen."""
+    return spark.read.parquet(f"{out_dir}/users").drop("part")
 
 
 def chat_ingest_stream(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
-    """Run the ingest stream over the event log to completion; return the user registry."""
-    out_dir = out_dir or scratch_path(spark, "chat-ingest")
-    ingest_actions(spark, table_path(root, "chat_actions"), out_dir).awaitTermination()
-    return user_registry(spark, read_table(spark, root, "chat_users"), out_dir)
+    """Run the ingest streams over the event log to completion; return the user registry."""
+    out_dir, source = out_dir or scratch_path(spark, "chat-ingest"), table_path(root, "chat_actions")
+    for stream in (ingest_actions(spark, source, out_dir), register_users(spark, source, read_table(spark, root, "chat_users"), out_dir)):
+        stream.awaitTermination()
+    return user_registry(spark, out_dir)
 
 
 CHAT_INGEST_STREAM_SQL = """
@@ -88,18 +108,21 @@ FROM chat_users u FULL JOIN (SELECT user_id, min(timestamp) AS f FROM chat_actio
 
 
 def hourly_stats_stream_to(spark: SparkSession, source: str, out_dir: str, files_per_trigger: int = 64) -> StreamingQuery:
-    """Store each batch's counts per user and hour below ``out_dir/hourly_stats``."""
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        _write_part(chat.hourly_action_stats_df(batch), f"{out_dir}/hourly_stats", batch_id)
+    """Keep the table ``out_dir/hourly_stats`` current; late events count in their own hour."""
+    keep_state_on_disk(spark)
 
-    handle(spark.createDataFrame([], SCHEMAS["chat_actions"]), -1)
-    return _run(action_stream(spark, source, files_per_trigger).writeStream.foreachBatch(handle), f"{out_dir}/_checkpoint_hourly")
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        upsert_partitions(batch.withColumn("day", F.to_date("hour")), f"{out_dir}/hourly_stats", ["user_id", "hour"], "day", batch_id)
+    counts = chat.hourly_action_stats_df(action_stream(spark, source, files_per_trigger))
+    return _run(counts.writeStream.outputMode("update").foreachBatch(handle), f"{out_dir}/_checkpoint_hourly")
 
 
 def current_hourly_stats(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Counts per user and hour over all batches; late events add to their own hour."""
-    counts = ["action_count", "questions_count", "answers_count", "errors_count"]
-    return _parts(spark, f"{out_dir}/hourly_stats").groupBy("user_id", "hour").agg(*[F.sum(c).cast("long").alias(c) for c in counts])
+    """Counts per user and hour of all events so far."""
+    counts = [f"{c} long" for c in ("action_count", "questions_count", "answers_count", "errors_count")]
+    schema = ", ".join(["user_id long", "hour timestamp_ntz", *counts, "day date"])
+    path = f"{out_dir}/hourly_stats"
+    return (spark.read.schema(schema).parquet(path) if path_exists(spark, path) else spark.createDataFrame([], schema)).drop("day")
 
 
 def hourly_stats_stream(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
@@ -112,15 +135,21 @@ def hourly_stats_stream(spark: SparkSession, root: str, out_dir: str | None = No
 # --------------------------------------------------------------------------- question/answer pairs
 
 
+def pair_questions(spark: SparkSession, source: str, out_dir: str, files_per_trigger: int = 64) -> StreamingQuery:
+    """Append new and undone pairs to ``out_dir/pairs``."""
+    keep_state_on_disk(spark)
+    return _to_files(pairs.pair_changes(action_stream(spark, source, files_per_trigger)), out_dir, "pairs")
+
+
 def current_pairs(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Pairs among all events ingested below ``out_dir``; a late event may undo a pair."""
-    return chat.qa_pairs_df(_parts(spark, f"{out_dir}/events"))
+    """The pairs among all events so far."""
+    return pairs.standing_pairs(spark.read.parquet(f"{out_dir}/pairs"))
 
 
 def qa_pairs_stream(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
-    """Ingest the event log as a stream and pair its questions with answers."""
+    """Read the event log as a stream and pair its questions with answers."""
     out_dir = out_dir or scratch_path(spark, "qa-pairs")
-    ingest_actions(spark, table_path(root, "chat_actions"), out_dir).awaitTermination()
+    pair_questions(spark, table_path(root, "chat_actions"), out_dir).awaitTermination()
     return current_pairs(spark, out_dir)
 
 
@@ -189,7 +218,7 @@ def refresh_analytics(spark: SparkSession, root: str, out_dir: str | None = None
 
 
 def monitor_freshness(spark: SparkSession, out_dir: str, poll_seconds: int = 60, iterations: int | None = None,
-                      now_fn=None, report=print) -> None:
+                      now_fn=None, report=print, sleep=time.sleep) -> None:
     """Poll the hourly statistics every ``poll_seconds`` and report their freshness."""
     now_fn = now_fn or (lambda: dt.datetime.utcnow().replace(microsecond=0))
     done = 0
@@ -197,4 +226,4 @@ def monitor_freshness(spark: SparkSession, out_dir: str, poll_seconds: int = 60,
         report(chat.freshness_df(current_hourly_stats(spark, out_dir), now_fn()).collect())
         done += 1
         if iterations is None or done < iterations:
-            time.sleep(poll_seconds)
+            sleep(poll_seconds)

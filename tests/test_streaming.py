@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tessera.plans import chat
 from tessera.sources.tables import read_table
 from tessera.streaming import chat as stream
+from tessera.streaming import upsert
 from tests.oracle import assert_same
 
 
@@ -36,35 +37,54 @@ def _same(df_a, df_b):
 
 def test_ingest_stream_with_restart(spark, odd):
     src, chunks = _split_log(spark, odd, 4)
-    out = "file://" + tempfile.mkdtemp(prefix="ingest-")
-    _deliver(src, chunks, 2)
-    stream.ingest_actions(spark, src, out, 1).awaitTermination()
-    _deliver(src, chunks, 4, 2)  # resume after a stop with more files
-    stream.ingest_actions(spark, src, out, 1).awaitTermination()
-    assert_same(stream.user_registry(spark, read_table(spark, odd, "chat_users"), out), odd, stream.CHAT_INGEST_STREAM_SQL)
-    _same(spark.read.parquet(f"{out}/events").drop("batch"), read_table(spark, odd, "chat_actions"))
+    out, users = "file://" + tempfile.mkdtemp(prefix="ingest-"), read_table(spark, odd, "chat_users")
+    for upto, since in ((2, 0), (4, 2)):  # resume after a stop with more files
+        _deliver(src, chunks, upto, since)
+        stream.ingest_actions(spark, src, out, 1).awaitTermination()
+        stream.register_users(spark, src, users, out, 1).awaitTermination()
+    assert_same(stream.user_registry(spark, out), odd, stream.CHAT_INGEST_STREAM_SQL)
+    _same(spark.read.parquet(f"{out}/events"), read_table(spark, odd, "chat_actions"))
 
 
 def test_hourly_stream_equals_batch(spark, odd):
     src, chunks = _split_log(spark, odd, 3)
     out = "file://" + tempfile.mkdtemp(prefix="hourly-")
     _deliver(src, chunks, 1)
-    stream.hourly_stats_stream_to(spark, src, out).awaitTermination()
+    stream.hourly_stats_stream_to(spark, src, out, 1).awaitTermination()
     _deliver(src, chunks, 3, 1)
-    stream.hourly_stats_stream_to(spark, src, out).awaitTermination()
+    stream.hourly_stats_stream_to(spark, src, out, 1).awaitTermination()
     want = chat.hourly_action_stats(spark, odd)
     _same(stream.current_hourly_stats(spark, out).select(*want.columns), want)
 
 
+def test_upsert_replaces_rows_and_survives_a_stop(spark):
+    path = tempfile.mkdtemp(prefix="upsert-") + "/table"
+
+    def put(rows, batch_id):
+        upsert.upsert_partitions(spark.createDataFrame(rows, "k int, v int, p int"), path, ["k"], "p", batch_id)
+
+    def stored():
+        return sorted((r["k"], r["v"]) for r in spark.read.parquet(path).collect())
+    put([(1, 1, 0), (2, 1, 0), (3, 1, 1)], 0)
+    put([(2, 5, 0)], 1)
+    assert stored() == [(1, 1), (2, 5), (3, 1)]
+    # Stop after partition 0 was stored apart and then lost: the repeated batch brings it back whole.
+    apart = f"{path}_next/batch=2"
+    spark.createDataFrame([(1, 1, 0), (2, 9, 0)], "k int, v int, p int").write.parquet(apart)
+    spark.createDataFrame([(7, 7, 0)], "k int, v int, p int").write.mode("overwrite").option(
+        "partitionOverwriteMode", "dynamic").partitionBy("p").parquet(path)
+    put([(2, 9, 0)], 2)
+    assert stored() == [(1, 1), (2, 9), (3, 1)] and upsert.path_exists(spark, apart)
+
+
 @pytest.mark.parametrize("which", ["odd", "sf001"])
 def test_pairs_stream_equals_batch(spark, request, which):
     root = request.getfixturevalue(which)
     src, chunks = _split_log(spark, root, 4)
     out = tempfile.mkdtemp(prefix="pairs-")
-    _deliver(src, chunks, 2)
-    stream.ingest_actions(spark, src, out, 1).awaitTermination()
-    _deliver(src, chunks, 4, 2)
-    stream.ingest_actions(spark, src, out, 1).awaitTermination()
+    for upto, since in ((2, 0), (4, 2)):
+        _deliver(src, chunks, upto, since)
+        stream.pair_questions(spark, src, out, 1).awaitTermination()
     _same(stream.current_pairs(spark, out), chat.qa_pairs(spark, root))
 
 
@@ -93,10 +113,19 @@ def test_late_event_removes_pair(spark):
             [(3, 7, t0 + dt.timedelta(seconds=2), "help", "DE")]]
     for part, pairs in zip(rows, (1, 0)):
         spark.createDataFrame(part, SCHEMAS["chat_actions"]).coalesce(1).write.mode("append").parquet(f"{src}/log")
-        stream.ingest_actions(spark, f"{src}/log", out).awaitTermination()
+        stream.pair_questions(spark, f"{src}/log", out).awaitTermination()
         assert stream.current_pairs(spark, out).count() == pairs
 
 
+def test_freshness_is_polled_until_told_to_stop(spark, odd):
+    out, seen, waits = tempfile.mkdtemp(prefix="fresh-"), [], []
+    stream.hourly_stats_stream_to(spark, f"{odd}/chat_actions.parquet", out).awaitTermination()
+    now = read_table(spark, odd, "chat_actions").agg(F.max("timestamp")).first()[0]
+    stream.monitor_freshness(spark, out, iterations=3, now_fn=lambda: now, report=seen.append, sleep=waits.append)
+    want = chat.freshness_df(chat.hourly_action_stats(spark, odd), now).collect()
+    assert seen == [want] * 3 and waits == [60, 60]
+
+
 def test_refresh_windows_reach_batch_table(spark, odd):
     events = read_table(spark, odd, "chat_actions")
     users = read_table(spark, odd, "chat_users")
