@@ -5,32 +5,49 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tessera.operators.ranking import cumulative_sums
+from tessera.session import scratch_path
 
-def quantile(col: str | Column, p, exact: bool = True) -> Column:
-    """Linearly interpolated quantile at position p(n-1); approximate on request."""
-    c = F.col(col) if isinstance(col, str) else col
-    return F.percentile(c, p) if exact else F.percentile_approx(c, p, 10000)
 
+def value_counts(df: DataFrame, keys: list[str], value: str) -> DataFrame:
+    """Store one row (group, x, n) per group and distinct value; ``group`` is a struct, so NULL keys form groups too."""
+    path = scratch_path(df.sparkSession, "value-counts")
+    df.select(F.struct(*keys).alias("group"), F.col(value).cast("double").alias("x")).where("x IS NOT NULL") \
+        .groupBy("group", "x").agg(F.count("*").alias("n")).write.parquet(path)
+    return df.sparkSession.read.parquet(path)
 
-def distribution_profile(df: DataFrame, keys: list[str], value: str, exact: bool = True) -> DataFrame:
+
+def quantiles(counts: DataFrame, positions: dict[str, float]) -> DataFrame:
+    """Exact quantiles per group of ``value_counts``, linearly interpolated at position p(n-1).
+
+    The value at a position is where the group's running count passes it. So a task holds a range of
+    values, never a whole group.
+    """
+    totals = counts.groupBy("group").agg(F.sum("n").alias("total"))
+    running = cumulative_sums(counts, "x", ["n"], partition=["group"]).join(totals, "group")
+
+    def at(rank: Column) -> Column:
+        return F.max(F.when((F.col("cum_n") > rank) & (F.col("cum_n") - F.col("n") <= rank), F.col("x")))
+
+    ends = []
+    for name, p in positions.items():
+        place = F.lit(float(p)) * (F.col("total") - 1)
+        ends += [at(F.floor(place)).alias(f"{name}_lo"), at(F.ceil(place)).alias(f"{name}_hi"), F.max(place - F.floor(place)).alias(f"{name}_part")]
+    return running.groupBy("group").agg(*ends).select("group", *[
+        (F.col(f"{n}_lo") + (F.col(f"{n}_hi") - F.col(f"{n}_lo")) * F.col(f"{n}_part")).alias(n) for n in positions])
+
+
+def distribution_profile(df: DataFrame, keys: list[str], value: str) -> DataFrame:
     """Per group: n, mean, population std, median, mean absolute deviation from the median,
     quartiles, IQR and box-plot whiskers (the most extreme values inside 1.5 IQR)."""
-    x = F.col(value).cast("double")
-    first = (df.groupBy(*keys)
-             .agg(F.count(x).alias("n"), F.avg(x).alias("mean"), F.stddev_pop(x).alias("std_pop"),
-                  quantile(x, 0.5, exact).alias("median"), quantile(x, 0.25, exact).alias("q1"),
-                  quantile(x, 0.75, exact).alias("q3")))
-    # Second pass needs the group's median and fences: join the small per-group row back.
-    # NULL keys form their own group, so the join is null-safe.
-    renamed = first.select(*[F.col(k).alias(f"__k{i}") for i, k in enumerate(keys)],
-                           "median", "q1", "q3")
-    cond = [df[k].eqNullSafe(renamed[f"__k{i}"]) for i, k in enumerate(keys)]
-    joined = df.select(*keys, x.alias("__x")).join(renamed, cond)
-    iqr = F.col("q3") - F.col("q1")
-    second = joined.groupBy(*[f"__k{i}" for i in range(len(keys))]).agg(
-        F.avg(F.abs(F.col("__x") - F.col("median"))).alias("mad"),
-        F.min(F.when(F.col("__x") >= F.col("q1") - 1.5 * iqr, F.col("__x"))).alias("lower_whisker"),
-        F.max(F.when(F.col("__x") <= F.col("q3") + 1.5 * iqr, F.col("__x"))).alias("upper_whisker"))
-    out = first.join(second, [first[k].eqNullSafe(second[f"__k{i}"]) for i, k in enumerate(keys)])
-    return out.select(*[first[k] for k in keys], "n", "mean", "std_pop", "median", "mad", "q1", "q3",
-                      (F.col("q3") - F.col("q1")).alias("iqr"), "lower_whisker", "upper_whisker")
+    counts = value_counts(df, keys, value)
+    mean = counts.groupBy("group").agg((F.sum(F.col("x") * F.col("n")) / F.sum("n")).alias("mean"))
+    middle = quantiles(counts, {"q1": 0.25, "median": 0.5, "q3": 0.75}).join(mean, "group")
+    x, n, reach = F.col("x"), F.col("n"), 1.5 * (F.col("q3") - F.col("q1"))
+    found = counts.join(middle, "group").groupBy("group", "mean", "median", "q1", "q3").agg(
+        F.sum("n").alias("n"), F.sqrt(F.sum(n * (x - F.col("mean")) ** 2) / F.sum(n)).alias("std_pop"),
+        (F.sum(n * F.abs(x - F.col("median"))) / F.sum(n)).alias("mad"),
+        F.min(F.when(x >= F.col("q1") - reach, x)).alias("lower_whisker"),
+        F.max(F.when(x <= F.col("q3") + reach, x)).alias("upper_whisker"))
+    return found.select("group.*", "n", "mean", "std_pop", "median", "mad", "q1", "q3",
+                        (F.col("q3") - F.col("q1")).alias("iqr"), "lower_whisker", "upper_whisker")
