@@ -79,6 +79,21 @@ def chain_fits(difference: Column, most_bits: int) -> Column:
     return out
 
 
+def chains_that_fit(differences: np.ndarray, most_bits: int) -> np.ndarray:
+    """``chain_fits`` for an array of differences: those for which some chain keeps to its budget."""
+    n, out = len(WIDTHS), np.zeros(len(differences), bool)
+    bits = [np.bitwise_count(differences & np.uint64(m)) for m in _SEGMENTS]
+    for first in range(n):
+        open_at = np.flatnonzero(~out & (bits[first] <= most_bits // n))  # few get past the first segment
+        total = bits[first][open_at].astype(np.int64)
+        for length in range(2, n):
+            total = total + bits[(first + length - 1) % n][open_at]
+            fits = total <= length * most_bits // n
+            open_at, total = open_at[fits], total[fits]
+        out[open_at] = True
+    return out
+
+
 def _linked_in_blocks(table: pa.Table, most_bits: int) -> pa.Table:
     """Enough links to connect what two blocks of fingerprints connect; blocks 'a' and 'b' may be the same."""
     values = table.column("fingerprint").to_numpy()
@@ -95,7 +110,8 @@ def _linked_in_blocks(table: pa.Table, most_bits: int) -> pa.Table:
 
     links = []
     for x in a:
-        for y in b[np.bitwise_count(b ^ x) <= most_bits].tolist():
+        near = b[chains_that_fit(b ^ x, most_bits)]
+        for y in near[np.bitwise_count(near ^ x) <= most_bits].tolist():
             i, j = root(int(x)), root(y)
             if i != j:
                 parent[i] = j
