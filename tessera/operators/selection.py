@@ -19,7 +19,6 @@ from tessera.operators.sequence import with_prior_sums
 # Hash ranks are computed over 2**10 hash ranges per class, so a class holding most
 # rows still spreads over many tasks.
 _HASH_BUCKET = 1 << 54
-MAX_BROADCAST_CLASSES = 100_000
 
 
 def _hash(cols: list[str], seed: int) -> Column:
@@ -31,10 +30,6 @@ def _class_rank(df: DataFrame, id_cols: list[str], seed: int, stratify: str) ->
     staged = df.withColumn("__h", _hash(id_cols, seed)).withColumn("__one", F.lit(1))
     ranked = with_prior_sums(staged, [stratify], "__h", ["__one"], _HASH_BUCKET, prefix="__prior")
     sizes = df.groupBy(stratify).agg(F.count("*").alias("__n"))
-    # One row per class: broadcast when the class count is checked small, so a class
-    # holding most rows is never one join task; otherwise rely on AQE skew splitting.
-    if sizes.count() <= MAX_BROADCAST_CLASSES:
-        sizes = F.broadcast(sizes)
     return (ranked.join(sizes, stratify, "left").withColumnRenamed("__prior__one", "__r").drop("__h", "__one"))
 
 

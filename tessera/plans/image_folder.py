@@ -66,7 +66,8 @@ def read_png(data: bytes | None) -> tuple[int, int, int, np.ndarray] | None:
 def restore_pixels(images: list[tuple[int, int, int, np.ndarray]]) -> list[np.ndarray]:
     """Pixels (height, width, channels) of images from ``read_png``, all restored in step.
 
-    A pixel is stored as its difference from a guess, made from the ones left, above and above left.
+    A pixel is stored as its difference from a guess, made from the ones left, above and above left. So the
+    pixels of a falling diagonal are restored at once: width plus height steps in all.
     """
     wide, high, n = max(i[0] for i in images), max(i[1] for i in images), len(images)
     stored, rule = np.zeros((high, wide, n, 3), np.int16), np.zeros((high, n, 1), np.int64)
@@ -74,12 +75,13 @@ def restore_pixels(images: list[tuple[int, int, int, np.ndarray]]) -> list[np.nd
         stored[:height, :width, i, :channels] = rows[:, 1:].reshape(height, width, channels)
         rule[:height, i, 0] = rows[:, 0]
     out = np.zeros((high + 1, wide + 1, n, 3), np.int16)
-    for y in range(high):
-        for x in range(wide):
-            left, above, corner = out[y + 1, x], out[y, x + 1], out[y, x]
-            gaps = np.abs(above - corner), np.abs(left - corner), np.abs(left + above - 2 * corner)
-            nearest = np.where((gaps[0] <= gaps[1]) & (gaps[0] <= gaps[2]), left, np.where(gaps[1] <= gaps[2], above, corner))
-            out[y + 1, x + 1] = stored[y, x] + np.choose(rule[y], [np.zeros_like(left), left, above, (left + above) >> 1, nearest]) & 255
+    for step in range(high + wide - 1):
+        y = np.arange(max(0, step - wide + 1), min(high, step + 1))
+        x = step - y
+        left, above, corner = out[y + 1, x], out[y, x + 1], out[y, x]
+        gaps = np.abs(above - corner), np.abs(left - corner), np.abs(left + above - 2 * corner)
+        nearest = np.where((gaps[0] <= gaps[1]) & (gaps[0] <= gaps[2]), left, np.where(gaps[1] <= gaps[2], above, corner))
+        out[y + 1, x + 1] = stored[y, x] + np.choose(rule[y], [np.zeros_like(left), left, above, (left + above) >> 1, nearest]) & 255
     return [out[1:h + 1, 1:w + 1, i, :c] for i, (w, h, c, _) in enumerate(images)]
 
 

@@ -118,29 +118,3 @@ def augment_images_to(spark: SparkSession, root: str, out: str, copies: int = 3)
 
 def augment_images(spark: SparkSession, root: str) -> DataFrame:
     return augment_images_to(spark, root, scratch_path(spark, "augment"))
-
-
-def laplacian_variance_df(images: DataFrame) -> DataFrame:
-    """Variance of the 4-neighbour Laplacian of each image (low values mean blur)."""
-    def lap(batches):
-        for pdf in batches:
-            vals = []
-            for px, h, w in zip(pdf["pixels"], pdf["height"], pdf["width"]):
-                img = np.asarray(px, dtype=np.float64).reshape(int(h), int(w))
-                p = np.pad(img, 1, mode="edge")
-                lp = p[:-2, 1:-1] + p[2:, 1:-1] + p[1:-1, :-2] + p[1:-1, 2:] - 4 * img
-                vals.append(float(lp.var()))
-            yield pd.DataFrame({"image_id": pdf["image_id"], "laplacian_var": vals})
-
-    return images.mapInPandas(lap, "image_id long, laplacian_var double")
-
-
-def find_blurry(images: DataFrame, threshold: float = 50.0) -> DataFrame:
-    return laplacian_variance_df(images).filter(F.col("laplacian_var") < threshold)
-
-
-def image_inventory(images: DataFrame, split_col: str | None = None) -> dict[str, DataFrame]:
-    """Class balance (per split when given) and the frequency of each image size."""
-    keys = ([split_col] if split_col else []) + ["label"]
-    return {"classes": images.groupBy(*keys).agg(F.count("*").alias("images")),
-            "sizes": images.groupBy("height", "width").agg(F.count("*").alias("images"))}

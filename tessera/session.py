@@ -43,13 +43,15 @@ def build_session(master: str | None = None, app_name: str = "tessera",
 def checkpoint_dir(spark: SparkSession) -> str:
     """Shared folder for checkpoints and intermediate tables.
 
-    The cluster names it in ``spark.checkpoint.dir``. Only when that is unset does
-    this fall back to a fresh folder below the warehouse, which executors share too.
+    The cluster names it in ``spark.checkpoint.dir``. A local session may leave that unset;
+    it then uses a fresh folder below the warehouse.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
         configured = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not configured:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
         configured = f"{warehouse}/_scratch/{uuid.uuid4().hex}"
         spark.conf.set("spark.checkpoint.dir", configured)

@@ -2,6 +2,7 @@ import numpy as np
 import pytest
 
 from tessera.plans import forecast
+from tessera.sources.tables import read_table
 from tests.oracle import assert_same, duck
 
 CASES = [
@@ -86,6 +87,15 @@ def test_interpolation_example(spark):
     assert F is not None
 
 
-def test_forecast_prep_runs(spark, sf001):
+def test_forecast_prep_joins_all_features(spark, sf001):
     df = forecast.forecast_prep(spark, sf001)
-    assert df.count() > 0 and "tavg_prev3" in df.columns and "is_holiday" in df.columns
+    keys = ["date", *forecast.SERIES_KEYS]
+    clean = forecast.remove_zero_sales(spark, sf001).dropDuplicates(keys).join(
+        read_table(spark, sf001, "store_stations"), "store_nbr").join(forecast.station_days(read_table(spark, sf001, "station_weather")), ["station_nbr", "date"])
+    assert df.count() == clean.count() == df.dropDuplicates(keys).count()
+    assert df.join(clean.select(*keys, F.col("units").alias("u")), keys).where("units <> u").count() == 0
+    calendar = forecast.calendar_features(spark, sf001).select("date", F.col("weekday").alias("w"), F.col("doy_sin").alias("s"))
+    holidays = forecast.holiday_flag(spark, sf001).select("date", F.col("is_holiday").alias("h"))
+    assert df.join(calendar, "date").join(holidays, "date").where("weekday <> w OR doy_sin <> s OR is_holiday <> h").count() == 0
+    assert df.where("tavg IS NULL").count() == 0 or df.groupBy("station_nbr").agg(F.count("tavg").alias("n")).where("n = 0").count() > 0
+    assert df.where("temp_range <> tmax - tmin").count() == 0 and {"tavg_prev3", "store_rank", "item_rank", "unique_id"} <= set(df.columns)

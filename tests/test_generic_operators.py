@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tessera.functions import numeric as N
-from tessera.operators import cleaning, models, profile, scaling, selection, udf
+from tessera.operators import cleaning, linear, models, profile, scaling, selection, udf
 
 # Small made-up rows with NULLs, repeats and a constant column.
 ROWS = [(1, 1.0, 2.0, "a", 5.0), (2, 2.0, None, "b", 5.0), (3, 3.0, 6.5, "a", 5.0), (4, None, 8.0, "c", 5.0),
@@ -193,3 +193,27 @@ def test_model_builders_and_udfs(spark):
     runs = udf.group_apply(data, ["label"], ["id"], cumsum, "label double, id long, run double").collect()
     last = {r["label"]: r["run"] for r in runs if r["id"] == max(q["id"] for q in runs if q["label"] == r["label"])}
     assert np.isclose(last[1.0], x[y == 1, 0].sum())
+
+
+def test_coordinate_descent_reaches_least_squares(spark):
+    df = spark.range(300).selectExpr("double(id % 7) AS a", "double(id * 13 % 11) AS b").selectExpr("*", "2 * a - 3 * b + 5 + sin(a * b) AS y")
+    stats = linear.gram_statistics(df, ["a", "b"], "y")
+    assert np.allclose(linear.coordinate_descent(stats, 500), linear.ols(stats), atol=1e-8)
+
+
+def test_unit_norm_columns(spark):
+    df = scaling.unit_norm_columns(spark.createDataFrame([(3.0, 0.0), (4.0, 0.0)], "x double, z double"), ["x", "z"])
+    assert np.allclose([tuple(r) for r in df.select("x", "z", "intercept").collect()], [(0.6, 0.0, 0.5 ** 0.5), (0.8, 0.0, 0.5 ** 0.5)])
+
+
+def test_decision_tree_learns_a_rule(spark):
+    df = spark.range(500).selectExpr("double(id % 20) AS a", "double(id % 9) AS b").selectExpr("*", "double(a > 12 AND b < 4) AS label", "a + 100 * int(b > 6) AS value")
+    assert models.decision_tree(["a", "b"]).fit(df).transform(df).where("prediction <> label").count() == 0
+    fitted = models.decision_tree(["a", "b"], label="value", task="regression").fit(df).transform(df)
+    assert fitted.selectExpr("avg(pow(prediction - value, 2))").first()[0] < 2
+
+
+def test_top_correlates_go_by_magnitude(spark):
+    df = spark.range(200).selectExpr("double(id) AS x", "double(-id + id % 5) AS near", "double(id % 13) AS far", "1.0D AS flat")
+    found = profile.top_correlates(profile.corr_matrix(df, ["x", "near", "far", "flat"]), "x", 5)
+    assert [r["y"] for r in found.collect()] == ["near", "far"]
