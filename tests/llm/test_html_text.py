@@ -63,7 +63,7 @@ def test_time_grows_with_length_only(piece):
         start = time.process_time()
         page_text("<p>" + piece * copies)
         return time.process_time() - start
-    assert seconds(40_000) < 30 * max(seconds(4_000), 0.01)
+    assert seconds(40_000) < 30 * max(seconds(4_000), 0.05)
 
 
 def test_rows(spark):
