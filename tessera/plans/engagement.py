@@ -1,4 +1,4 @@
-"""How chat users come back: sessions of events, and weekly retention of new users."""
+"""How chat users come back and what they ask: sessions of events, weekly retention of new users, and frequent questions."""
 
 from __future__ import annotations
 
@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.dates import seconds_between
-from tessera.plans.chat import ERROR_PREFIX, QUESTION_PREFIX
+from tessera.functions.text import nfc_lower
+from tessera.plans.chat import CLASSIFY_ACTIONS_SQL, ERROR_PREFIX, QA_PAIRS_SQL, QUESTION_PREFIX, questions_and_answers
 from tessera.sources.tables import read_table
 
 
@@ -82,3 +83,35 @@ SELECT g.w0 AS cohort_week, g.k::INTEGER AS week, g.size AS cohort_size, coalesc
        coalesce(a.n, 0) / g.size AS retention
 FROM g LEFT JOIN a ON a.w0 = g.w0 AND a.k = g.k
 """
+
+
+def frequent_questions_df(actions: DataFrame) -> DataFrame:
+    """How often each question is asked and answered, and how fast; spelling variants of case and white space count as one.
+
+    Counts are taken per question and user first, so a question that everybody asks is spread over all tasks.
+    """
+    questions, answers = questions_and_answers(actions)
+    text = F.trim(F.regexp_replace(nfc_lower(F.col("content")), r"\p{IsWhite_Space}+", " "))
+    # All pairs of a question have the same answer time.
+    waits = F.when(F.col("answered"), F.unix_micros(F.col("next_time").cast("timestamp")) - F.unix_micros(F.col("timestamp").cast("timestamp")))
+    marked = questions.join(answers.select("user_id", "next_time", F.lit(True).alias("answered")).distinct(), ["user_id", "next_time"], "left")
+    per_user = marked.groupBy(text.alias("question"), "user_id").agg(
+        F.count("*").alias("asked"), F.count("answered").alias("answered"), F.sum(waits).alias("micros"))
+    return per_user.groupBy("question").agg(
+        F.sum("asked").alias("asked"), F.count("user_id").alias("users"), F.sum("answered").alias("answered"), F.sum("micros").alias("micros")) \
+        .select("question", "asked", "users", "answered", (F.col("answered") / F.col("asked")).alias("answer_rate"),
+                F.try_divide("micros", F.col("answered") * 1e6).alias("mean_response_seconds")) \
+        .orderBy(F.desc("asked"), "question")
+
+
+def frequent_questions(spark: SparkSession, root: str) -> DataFrame:
+    return frequent_questions_df(read_table(spark, root, "chat_actions"))
+
+
+FREQUENT_QUESTIONS_SQL = f"""
+WITH p AS (SELECT question_id AS id, any_value(response_time_seconds) AS s FROM ({QA_PAIRS_SQL}) GROUP BY 1),
+q AS (SELECT trim(regexp_replace(lower(nfc_normalize(content)), '[\\s\\x0B\\x85\\p{{Z}}]+', ' ', 'g'), ' ') AS question, user_id, s
+      FROM ({CLASSIFY_ACTIONS_SQL}) LEFT JOIN p USING (id) WHERE action_type = 'question')
+SELECT question, count(*) AS asked, count(DISTINCT user_id) AS users, count(s) AS answered, count(s) / count(*) AS answer_rate,
+       sum(round(s * 1e6)) / nullif(count(s) * 1e6, 0) AS mean_response_seconds FROM q GROUP BY 1
+"""

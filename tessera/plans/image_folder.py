@@ -7,15 +7,18 @@ are listed apart.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import struct
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_type
 
 from tessera.session import scratch_path
 from tessera.sources.tables import read_table
@@ -92,15 +95,21 @@ def sharpness(pixels: np.ndarray) -> float:
     return float((g[:-2, 1:-1] + g[2:, 1:-1] + g[1:-1, :-2] + g[1:-1, 2:] - 4 * grey).var())
 
 
-def _sharpness_of_all(images: list[tuple | None]) -> list[float | None]:
-    out: list[float | None] = [None] * len(images)
+def picture_key(pixels: np.ndarray) -> str:
+    """Equal for pictures of equal size, channels and pixels, however they are stored."""
+    return hashlib.sha256(repr(pixels.shape).encode() + pixels.astype(np.uint8).tobytes()).hexdigest()
+
+
+def _measure_all(images: list[tuple | None], measure: Callable[[np.ndarray], object]) -> list:
+    """``measure`` of each image's pixels, None for None. Images of about one size are restored together."""
+    out: list = [None] * len(images)
     left = sorted((i for i, image in enumerate(images) if image), key=lambda i: images[i][0] * images[i][1])
     while left:
         largest = images[left[-1]]
         chunk = left[-max(1, CHUNK_PIXELS // (largest[0] * largest[1])):]
         del left[-len(chunk):]
         for i, pixels in zip(chunk, restore_pixels([images[i] for i in chunk])):
-            out[i] = sharpness(pixels)
+            out[i] = measure(pixels)
     return out
 
 
@@ -110,12 +119,23 @@ def inspect_files(files: DataFrame, with_sharpness: bool = False) -> DataFrame:
         for batch in batches:
             images = [read_png(data) for data in batch.column(2).to_pylist()]
             parts = {name: pa.array([image and image[i] for image in images], pa.int32()) for i, name in enumerate(("width", "height", "channels"))}
-            values = _sharpness_of_all(images) if with_sharpness else [None] * len(images)
+            values = _measure_all(images, sharpness) if with_sharpness else [None] * len(images)
             yield pa.record_batch({"file_id": batch.column(0), "path": batch.column(1)} | parts | {"sharpness": pa.array(values, pa.float64())})
     return files.select("file_id", "path", "content").mapInArrow(
         run, "file_id long, path string, width int, height int, channels int, sharpness double")
 
 
+def measure_pictures(files: DataFrame, measure: Callable[[np.ndarray], object], kind: str) -> DataFrame:
+    """file_id, split, label and ``measure`` of the pixels, of SQL type ``kind``, of every complete image."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            values = _measure_all([read_png(data) for data in batch.column(2).to_pylist()], measure)
+            yield pa.record_batch({"file_id": batch.column(0), "path": batch.column(1), "value": pa.array(values, wanted)})
+    wanted = to_arrow_type(T.DataType.fromDDL(kind))
+    found = files.select("file_id", "path", "content").mapInArrow(run, f"file_id long, path string, value {kind}")
+    return found.where("value IS NOT NULL").select("file_id", "path", _folder(2).alias("split"), _folder(1).alias("label"), "value")
+
+
 def _folder(above: int) -> Column:
     parts = F.split("path", "/")
     return F.nullif(F.get(parts, F.size(parts) - 1 - above), F.lit(""))
@@ -149,3 +169,21 @@ def image_dataset_report(spark: SparkSession, root: str, out: str | None = None)
     return images.groupBy("split", "label").agg(
         F.count("*").alias("images"), F.count_if(blurry).alias("blurry"), F.avg("sharpness").alias("mean_sharpness")).select(
         "split", "label", "images", (F.col("images") / F.sum("images").over(Window.partitionBy("split"))).alias("share"), "blurry", "mean_sharpness")
+
+
+def repeated_images_df(files: DataFrame) -> DataFrame:
+    """Pictures that several files show, with the splits and labels they lie in.
+
+    ``is_leak`` marks those in training and in evaluation, ``is_conflict`` those with several labels.
+    """
+    shown = measure_pictures(files, picture_key, "string").groupBy("value").agg(
+        F.min("file_id").alias("first_file_id"), F.count("*").alias("files"),
+        *[F.sort_array(F.collect_set(c)).alias(f"{c}s") for c in ("split", "label")])
+    return shown.where("files > 1").select(
+        "first_file_id", "files", "splits", "labels",
+        (F.array_contains("splits", "train") & F.arrays_overlap("splits", F.array(F.lit("valid"), F.lit("test")))).alias("is_leak"),
+        (F.size("labels") > 1).alias("is_conflict"))
+
+
+def repeated_images(spark: SparkSession, root: str) -> DataFrame:
+    return repeated_images_df(read_table(spark, root, "images"))

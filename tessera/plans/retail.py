@@ -673,18 +673,23 @@ def text_column_summary(spark: SparkSession, root: str) -> DataFrame:
     return text_columns(shoppers, "shoppers").unionByName(text_columns(purchases, "purchases"))
 
 
-def products_bought_together_df(purchases: DataFrame) -> DataFrame:
-    """Shared customers and lift of every pair of products that some customer bought both of.
+def shared_buyers(bought: DataFrame) -> DataFrame:
+    """Customers of both, and of each, for every pair of products that some customer bought both of.
 
-    A customer counts once per product, so no customer has more rows than there are products.
+    ``bought`` has each customer and product once, so no customer has more rows than there are products.
     """
-    bought = purchases.select("customer_id", "product_id").distinct()
     buyers = bought.groupBy("product_id").agg(F.count("*").alias("buyers"))
-    everyone = purchases.agg(F.count_distinct("customer_id")).scalar()
     first, second = (bought.select("customer_id", F.col("product_id").alias(c)) for c in ("product_a", "product_b"))
     pairs = first.join(second, "customer_id").where("product_a < product_b").groupBy("product_a", "product_b").agg(F.count("*").alias("customers"))
     for side in ("product_a", "product_b"):
         pairs = pairs.join(buyers.select(F.col("product_id").alias(side), F.col("buyers").alias(f"{side}_buyers")), side)
+    return pairs
+
+
+def products_bought_together_df(purchases: DataFrame) -> DataFrame:
+    """Shared customers and lift of every pair of products that some customer bought both of."""
+    everyone = purchases.agg(F.count_distinct("customer_id")).scalar()
+    pairs = shared_buyers(purchases.select("customer_id", "product_id").distinct())
     return pairs.select("product_a", "product_b", "customers", (
         F.col("customers") * everyone / (F.col("product_a_buyers") * F.col("product_b_buyers"))).alias("lift"))
 
@@ -701,3 +706,40 @@ SELECT x.product_id AS product_a, y.product_id AS product_b, count(*) AS custome
 FROM b x JOIN b y ON x.customer_id = y.customer_id AND x.product_id < y.product_id
 JOIN n nx ON nx.product_id = x.product_id JOIN n ny ON ny.product_id = y.product_id GROUP BY 1, 2
 """
+
+
+def product_recommendations_df(purchases: DataFrame, count: int = 5) -> DataFrame:
+    """The ``count`` products that each customer hasn't bought and that are most similar to those they have.
+
+    Products are similar as far as the same customers buy them (cosine). The similarities are one small table.
+    Purchases are dealt out by customer once; scores and ranks then need no further shuffle.
+    """
+    bought = purchases.select("customer_id", "product_id").dropna().distinct()
+    cosine = F.col("customers") / F.sqrt(F.col("product_a_buyers") * F.col("product_b_buyers"))
+    both_ways = F.array(*[F.struct(F.col(a).alias("product_id"), F.col(b).alias("other"), cosine.alias("similarity"))
+                          for a, b in (("product_a", "product_b"), ("product_b", "product_a"))])
+    ways = shared_buyers(bought).select(F.inline(both_ways))
+    # A product's row with itself marks it as bought.
+    owned = bought.select("product_id", F.col("product_id").alias("other"), F.lit(None).cast("double").alias("similarity")).distinct()
+    scores = bought.repartition("customer_id").join(ways.unionByName(owned), "product_id").groupBy("customer_id", "other").agg(
+        F.round(F.sum("similarity"), 6).alias("score"), F.bool_or(F.col("similarity").isNull()).alias("has_it"))
+    best = Window.partitionBy("customer_id").orderBy(F.desc("score"), "other")
+    return scores.where("NOT has_it AND score > 0").withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= count) \
+        .select("customer_id", "rank", F.col("other").alias("product_id"), "score")
+
+
+def product_recommendations(spark: SparkSession, root: str) -> DataFrame:
+    return product_recommendations_df(read_table(spark, root, "purchases"))
+
+
+PRODUCT_RECOMMENDATIONS_SQL = """
+WITH b AS (SELECT DISTINCT customer_id, product_id FROM purchases),
+n AS (SELECT product_id, count(*) AS n FROM b GROUP BY 1),
+s AS (SELECT x.product_id AS p, y.product_id AS q, count(*) / sqrt(any_value(nx.n) * any_value(ny.n)) AS s
+      FROM b x JOIN b y ON x.customer_id = y.customer_id AND x.product_id <> y.product_id
+      JOIN n nx ON nx.product_id = x.product_id JOIN n ny ON ny.product_id = y.product_id GROUP BY 1, 2),
+c AS (SELECT customer_id, q AS product_id, round(sum(s), 6) AS score FROM b JOIN s ON s.p = b.product_id GROUP BY 1, 2),
+r AS (SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY score DESC, product_id) AS rank
+      FROM c ANTI JOIN b USING (customer_id, product_id) WHERE score > 0)
+SELECT customer_id, rank, product_id, score FROM r WHERE rank <= 5
+"""

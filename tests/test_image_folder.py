@@ -66,3 +66,14 @@ def test_whole_table(spark, sf001):
     index = image_folder.image_folder_index(spark, sf001)
     files = spark.read.parquet(os.path.join(sf001, "images.parquet")).count()
     assert 0.95 * files <= index.count() < files
+
+
+def test_repeated_pictures_are_found_however_they_are_stored(spark, pictures):
+    grey, colour = np.full((6, 5, 1), 9), np.full((6, 5, 3), 9)
+    noisy = pictures[0]
+    one, other = png(noisy, [0] * len(noisy)), png(noisy, [4] * len(noisy))
+    rows = [(5, "images/train/a/x.png", one), (3, "images/valid/a/y.txt", other), (9, "images/test/B/z.png", one), (1, "images/train/a/g.png", png(grey, [0] * 6)),
+            (2, "images/train/a/c.png", png(colour, [0] * 6)), (4, "c.png", png(colour, [2] * 6)), (6, "images/train/a/t.png", b"text"),
+            (7, "images/train/a/u.png", b"text"), (8, None, None), (10, "images/train/a/w.png", png(np.full((5, 6, 1), 9), [0] * 5))]
+    got = image_folder.repeated_images_df(spark.createDataFrame(rows, "file_id long, path string, content binary")).collect()
+    assert sorted(tuple(r) for r in got) == [(2, 2, ["train"], ["a"], False, False), (3, 3, ["test", "train", "valid"], ["B", "a"], True, True)]
