@@ -2,8 +2,8 @@
 
 Documents are placed best fit first, longest first. Then a local search works on the
 bins that are not full: it moves a document, exchanges one for one, or two for one, always
-from an emptier bin to a fuller one, so that the sum of squared fills grows, until no
-exchange helps. Bins that run empty this way are saved.
+so that the sum of squared fills grows, emptiest bin first, until no exchange with it helps.
+Bins that run empty this way are saved.
 """
 
 from __future__ import annotations
@@ -88,46 +88,63 @@ class _Bins:
 
     def local_search(self) -> None:
         """Empty the least filled bins into the others by moves and exchanges."""
-        room: list[list[tuple[int, int]]] = [[] for _ in range(self.capacity + 1)]
+        # Where r tokens fit: room[r][back] lists bins, with the document of that length to give back for it
+        # (-1: none). Bit sets say which r and which lengths exist.
+        room: list[dict[int, list[tuple[int, int]]]] = [{} for _ in range(self.capacity + 1)]
+        backs = [0] * (self.capacity + 1)
         rooms = 0
 
         def enter(b: int) -> None:
-            """Index the room in bin b: as it is (document -1), and without each document."""
             nonlocal rooms
             if self.gap[b]:
                 for i in (-1, *self.items[b]):
-                    r = self.gap[b] + (self.lengths[i] if i >= 0 else 0)
-                    room[r].append((b, i))
+                    back = self.lengths[i] if i >= 0 else 0
+                    r = self.gap[b] + back
+                    room[r].setdefault(back, []).append((b, i))
+                    backs[r] |= 1 << back
                     rooms |= 1 << r
 
         def target(source: int, size: int) -> tuple[int, int] | None:
-            """The tightest place for ``size`` tokens that gives back fewer, in a fuller bin."""
+            """The tightest place for ``size`` tokens that gives back fewer and raises the sum of squared fills.
+
+            The fuller of the two bins then gets fuller still: less room is left there than in ``source`` now.
+            """
             nonlocal rooms
-            fitting = rooms >> size
-            fill = self.capacity - self.gap[source]
+            fitting = (rooms >> size) & ((1 << self.gap[source]) - 1)
             while fitting:
                 r = size + (fitting & -fitting).bit_length() - 1
-                kept, found = [], None
-                while room[r]:
-                    b, i = room[r].pop()
-                    back = self.lengths[i] if i >= 0 else 0
-                    if self.gap[b] + back != r or i >= 0 and i not in self.items[b]:
-                        continue  # no longer true
-                    kept.append((b, i))
-                    gain = size - back
-                    if b != source and gain > 0 and self.capacity - self.gap[b] + gain > fill:
-                        found = (b, i)
-                        break
-                    if len(kept) > 64:
-                        break
-                room[r].extend(kept)
-                if found:
-                    return found
-                if not room[r]:
+                smaller = backs[r] & ((1 << size) - 1)
+                while smaller:
+                    back = (smaller & -smaller).bit_length() - 1
+                    places, own, found = room[r][back], [], None
+                    while places and not found:
+                        b, i = places.pop()
+                        if self.gap[b] + back != r or i >= 0 and i not in self.items[b]:
+                            continue  # no longer true
+                        if b == source:
+                            own.append((b, i))
+                        else:
+                            found = (b, i)
+                    places += own
+                    if found:
+                        places.append(found)
+                        return found
+                    if not places:
+                        backs[r] &= ~(1 << back)
+                    smaller &= smaller - 1
+                if not backs[r]:
                     rooms &= ~(1 << r)
                 fitting &= fitting - 1
             return None
 
+        def parts(source: int) -> dict[int, tuple[int, ...]]:
+            """One or two documents of the bin for every size that they can have, single ones and large sizes first."""
+            single = {self.lengths[i]: (i,) for i in sorted(self.items[source], key=lambda i: -self.lengths[i])}
+            twice = {self.lengths[i]: i for i in self.items[source] if single[self.lengths[i]] != (i,)}
+            double = {a + b: (i, j) for a, (i,) in single.items() for b, (j,) in single.items() if a > b}
+            double |= {2 * a: (*single[a], i) for a, i in twice.items()}
+            return single | {size: double[size] for size in sorted(double, reverse=True) if size not in single}
+
         order = sorted((b for b in range(len(self.items)) if self.gap[b]), key=lambda b: -self.gap[b])
         for b in order:
             enter(b)
@@ -135,11 +152,7 @@ class _Bins:
             moved = True
             while moved and self.items[source]:
                 moved = False
-                own = sorted(self.items[source], key=lambda i: -self.lengths[i])
-                pairs = [(a, b) for n, a in enumerate(own[:8]) for b in own[n + 1:9]
-                         if self.lengths[a] + self.lengths[b] <= self.capacity]
-                for out in [*((i,) for i in own), *pairs]:
-                    size = sum(self.lengths[i] for i in out)
+                for size, out in parts(source).items():
                     if place := target(source, size):
                         b, back = place
                         for i in out:
