@@ -1,20 +1,26 @@
 """Deal documents into shards of equal load by vector bin packing.
 
-Bytes, words and rows are balanced together. Documents with equal texts form a group. Groups
+Bytes, tokens and rows are balanced together. Documents with equal texts form a group. Groups
 go to units by a hash of the text; large groups are units of their own. Each unit goes, largest
 first, to the shard where the dot product of its load and the shard's free capacity is
-highest. Units come in many sizes, each class half as heavy as the one before, so the last
+highest, among those with room for its bytes, tokens and rows. Units come in many sizes, each class half as heavy as the one before, so the last
 ones even out what the first ones left. Only the loads of the units, whose number doesn't
 grow with the data, reach the driver.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from tessera.llm.arrays import column_texts, text_chunks
+from tessera.llm.bpe import BytePairCoder
+from tessera.llm.token_ids import vocabulary_path
 from tessera.session import scratch_path
 from tessera.sources.tables import read_table
 
@@ -24,13 +30,17 @@ UNITS_PER_SHARD, CLASSES = 32, 14
 
 
 def place_units(loads: np.ndarray, shards: int) -> np.ndarray:
-    """Shard of each unit; rows of ``loads`` are (bytes, words, rows)."""
+    """Shard of each unit; rows of ``loads`` are (bytes, tokens, rows).
+
+    Where no shard has room for all three, room for the bytes is enough.
+    """
     total = np.maximum(loads.sum(0), 1)
     share = loads / total * shards  # 1 is one shard's part of everything
     free = np.ones((shards, loads.shape[1]))
     out = np.zeros(len(loads), np.int64)
     for i in np.argsort(-share[:, 0], kind="stable"):
-        fits = free[:, 0] >= share[i, 0]
+        room = free >= share[i]
+        fits = room.all(1) if room.all(1).any() else room[:, 0]
         score = free @ share[i]
         best = np.where(fits, score, -np.inf).argmax() if fits.any() else free[:, 0].argmax()
         out[i] = best
@@ -38,19 +48,32 @@ def place_units(loads: np.ndarray, shards: int) -> np.ndarray:
     return out
 
 
-def deal_documents(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
+def token_counts(docs: DataFrame, vocabulary: str) -> DataFrame:
+    """doc_id, size, text_crc32, group (a hash of the text) and number of tokens of every document."""
+    shared = docs.sparkSession.sparkContext.broadcast(BytePairCoder(vocabulary))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = column_texts(batch.column(4))
+            counts = [np.diff(shared.value.encode(texts[a:b])[1]) for a, b in text_chunks(texts)]
+            yield pa.record_batch([*batch.columns[:4], pa.array(np.concatenate(counts), pa.int64())], ["doc_id", "size", "text_crc32", "group", "tokens"])
+    text = F.coalesce("text", F.lit(""))
+    return docs.select("doc_id", (F.octet_length(text) + 8).cast("long").alias("size"), F.crc32(text).alias("text_crc32"),
+                       F.xxhash64(text).alias("group"), text.alias("text")).mapInArrow(
+        run, "doc_id long, size long, text_crc32 long, group long, tokens long")
+
+
+def deal_documents(docs: DataFrame, vocabulary: str, shards: int = SHARDS) -> DataFrame:
     """doc_id, size (text bytes plus 8), text_crc32, shard and slot (gapless from 0 in each shard).
 
     A null text counts as empty. Copies of a text share a shard, unless they fill more than
     half of one: then the group is split. Rows with a repeated or null doc_id all stay.
     """
     spark = docs.sparkSession
-    text, path = F.coalesce("text", F.lit("")), scratch_path(spark, "loads")
-    docs.select("doc_id", (F.octet_length(text) + 8).cast("long").alias("size"), F.crc32(text).alias("text_crc32"),
-                F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")).cast("long").alias("words"),
-                F.xxhash64(text).alias("group")).write.parquet(path)
+    path = scratch_path(spark, "loads")
+    token_counts(docs, vocabulary).write.parquet(path)
     rows = spark.read.parquet(path)
-    loads = [F.sum(c).alias(c) for c in ("size", "words")] + [F.count("*").alias("rows")]
+    loads = [F.sum(c).alias(c) for c in ("size", "tokens")] + [F.count("*").alias("rows")]
     total = rows.agg(*loads).first()["size"] or 0
     unit_size = max(1, total // (shards * UNITS_PER_SHARD))
     # Groups above one unit's size: at most shards * UNITS_PER_SHARD + 1 of them exist.
@@ -73,7 +96,7 @@ def deal_documents(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
     number = {n: i for i, n in enumerate(names)}
     weights = np.zeros((len(names), 3))
     for u in units:
-        weights[number[entity.get(u["unit"], (u["unit"],))]] += (u["size"], u["words"], u["rows"])
+        weights[number[entity.get(u["unit"], (u["unit"],))]] += (u["size"], u["tokens"], u["rows"])
     shard_of = place_units(weights, shards)
     placed, filled = [], [0] * shards
     for u in units:
@@ -88,6 +111,6 @@ def deal_documents(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
 
 def shard_corpus(spark: SparkSession, root: str) -> DataFrame:
     """Deal all documents into 24 shards of nearly equal size."""
-    dealt = deal_documents(read_table(spark, root, "documents"))
+    dealt = deal_documents(read_table(spark, root, "documents"), vocabulary_path("byte_bpe_50k.json"))
     return dealt.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
                         F.lit(None).cast("int").alias("grown_shard"))
