@@ -112,3 +112,16 @@ def test_text_classifier_scores_documents_without_text(spark, odd):
     docs = text.labelled_documents(read_table(spark, odd, "documents"), read_table(spark, odd, "labels"))
     assert preds.count() == docs.filter("split = 'test'").count()
     assert preds.filter("probability < 0 or probability > 1 or probability is null").count() == 0
+
+
+def test_sequences_are_encoded_a_few_at_a_time(spark, monkeypatch):
+    """A large batch of texts must not be encoded at once."""
+    sizes, array = [], text.pa.array
+    monkeypatch.setattr(text.pa, "array", lambda values, *a, **k: sizes.append(len(values)) or array(values, *a, **k))
+    df = spark.createDataFrame([(1, "ab")], "doc_id long, text string")
+    monkeypatch.setattr(type(df), "mapInArrow", lambda self, run, schema: runs.append(run) or self.selectExpr("*", "array(0) AS encoded"))
+    runs = []
+    text.encode_sequences_df(df, "text", ["a", "b"])
+    batch = text.pa.record_batch({"doc_id": array(range(1000)), "text": array(["ab", None] * 500)})
+    out = [r for part in runs[0]([batch]) for r in part.column(2).to_pylist()]
+    assert out == [[0, 1], None] * 500 and max(sizes) <= text.ENCODED_ROWS
