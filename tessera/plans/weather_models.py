@@ -158,7 +158,8 @@ def sales_drivers_df(rows: DataFrame, out: str, depth: int = 15, bins: int = 512
     coded = coded.select("split", "units", *[F.coalesce(F.col(c).cast("double"), F.lit(-1e3)).alias(c) for c in DRIVERS])
     features = VectorAssembler(inputCols=DRIVERS, outputCol="features")
     tree = DecisionTreeRegressor(labelCol="units", maxDepth=depth, maxBins=bins, minInstancesPerNode=10)
-    fitted = tree.fit(features.transform(coded.where("split = 'train'")))
+    # The stored rows are small on disk, so that reading them alone would leave the training to very few tasks.
+    fitted = tree.fit(features.transform(coded.where("split = 'train'").repartition(spark.sparkContext.defaultParallelism)))
     PipelineModel([features, fitted]).write().save(os.path.join(out, "model"))
     error = F.col("prediction") - F.col("units")
     mse = fitted.transform(features.transform(coded.where("split = 'test'"))).agg(F.avg(error * error)).first()[0]

@@ -98,3 +98,13 @@ def test_sales_drivers_find_what_matters(spark, sf001, tmp_path):
     assert shares["item_nbr"]["importance"] + shares["tavg"]["importance"] > 0.99 and shares["tavg"]["importance"] > 0.05
     assert shares["item_nbr"]["test_mse"] < 20
     assert weather_models.sales_drivers_df(made.where("split = 'train'"), str(tmp_path / "none")).count() == 0
+
+
+def test_tree_training_is_shared_by_all_cores(spark, tmp_path, monkeypatch):
+    parts, fit = [], weather_models.DecisionTreeRegressor.fit
+    monkeypatch.setattr(weather_models.DecisionTreeRegressor, "fit", lambda self, df: parts.append(df.rdd.getNumPartitions()) or fit(self, df))
+    rows = spark.range(2000).coalesce(1).selectExpr(
+        "if(id % 5 = 0, 'test', 'train') AS split", "double(id % 7) AS units", "id % 3 AS store_nbr", "id % 7 AS item_nbr",
+        "int(id % 7) AS weekday", "1 AS month", "50.0D AS tavg", "0.0D AS preciptotal")
+    assert weather_models.sales_drivers_df(rows, str(tmp_path / "out")).count() == 6
+    assert parts == [spark.sparkContext.defaultParallelism]
