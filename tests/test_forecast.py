@@ -100,3 +100,11 @@ def test_forecast_prep_joins_all_features(spark, sf001):
     assert df.join(calendar, "date").join(holidays, "date").where("weekday <> w OR doy_sin <> s OR is_holiday <> h").count() == 0
     assert df.where("tavg IS NULL").count() == 0 or df.groupBy("station_nbr").agg(F.count("tavg").alias("n")).where("n = 0").count() > 0
     assert df.where("temp_range <> tmax - tmin").count() == 0 and {"tavg_prev3", "store_rank", "item_rank", "unique_id"} <= set(df.columns)
+
+
+def test_long_series_are_spread_over_tasks(spark):
+    """Two days a year apart make a long series out of two rows: many tasks must share that."""
+    sales = spark.range(400).selectExpr("date_add(date'2012-01-01', int(id % 2) * 365) AS date", "id div 2 AS store_nbr", "1 AS item_nbr", "3 AS units")
+    rows = forecast.scale_per_series_df(forecast.daily_series_df(sales)).groupBy(F.spark_partition_id()).count().collect()
+    assert sum(r["count"] for r in rows) == 200 * 366
+    assert max(r["count"] for r in rows) < 0.4 * 200 * 366
