@@ -101,6 +101,23 @@ class WordIndex:
         return out
 
 
+def _repeated_windows(index: WordIndex, symbols: np.ndarray, base: np.ndarray, owners: np.ndarray, query: np.ndarray,
+                      last: np.ndarray, size: int) -> np.ndarray:
+    """Windows of ``size`` words that end at ``last`` or earlier and that an earlier document has: query, start, end."""
+    each = last - size + 1
+    end = np.arange(each.sum()) - np.repeat(np.cumsum(each) - each, each) + size
+    query = np.repeat(query, each)
+    low, high = np.zeros(len(query), np.int64), np.full(len(query), index.size)
+    for back in range(1, size + 1):
+        symbol = symbols[base[query] + end - back]
+        low, high = index.extend(np.maximum(symbol, 0), low, high)
+        good = (symbol > 0) & (index.smallest_owner(low, high) < owners[query])
+        query, end, low, high = query[good], end[good], low[good], high[good]
+        if not len(query):
+            break
+    return np.stack([query, end - size, end])
+
+
 def repeated_intervals(index: WordIndex, words: np.ndarray, lengths: np.ndarray, owners: np.ndarray,
                        shortest: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Stretches of at least ``shortest`` words that an earlier document has: query, start, end.
@@ -108,6 +125,8 @@ def repeated_intervals(index: WordIndex, words: np.ndarray, lengths: np.ndarray,
     Together they cover every such stretch. Each query is matched backwards from its end. Where
     a match breaks, a short probe around that place finds out how far the next
     search can jump, since no later match may contain what the probe shows to be absent.
+    A few queries break again and again; what is left of them is searched from all ends at once,
+    so the number of steps depends on ``shortest`` alone.
     """
     place = np.searchsorted(index.known, words)
     found = index.known[np.minimum(place, len(index.known) - 1)] == words if len(index.known) else np.zeros(len(words), bool)
@@ -120,7 +139,9 @@ def repeated_intervals(index: WordIndex, words: np.ndarray, lengths: np.ndarray,
     limit = np.full(len(query), -1)      # a probe stops here; -1: no probe
     outer = end.copy()                   # end of the search that a probe belongs to
     out = []
-    while len(query):
+    for _ in range(2 * shortest):
+        if not len(query):
+            break
         symbol = symbols[base[query] + at - 1]
         a, b = index.extend(np.maximum(symbol, 0), low, high)
         good = (symbol > 0) & (index.smallest_owner(a, b) < owners[query])
@@ -157,4 +178,6 @@ def repeated_intervals(index: WordIndex, words: np.ndarray, lengths: np.ndarray,
         if done.any():
             left = ~done
             query, end, at, low, high, limit, outer = (x[left] for x in (query, end, at, low, high, limit, outer))
+    if len(query):
+        out.append(_repeated_windows(index, symbols, base, owners, query, np.where(limit >= 0, outer - 1, end), shortest))
     return tuple(np.concatenate(out, 1)) if out else (np.empty(0, np.int64),) * 3

@@ -45,6 +45,21 @@ def test_index_finds_what_all_windows_find():
                          for t, o in zip(texts, owners)]
 
 
+def test_index_needs_few_steps_where_matches_keep_breaking():
+    rnd = random.Random(1)
+    texts = [[rnd.choice((1, 1, 1, 2)) for _ in range(90)] for _ in range(60)]
+    texts += [t[:30] + [2] + t[31:] for t in texts]
+    words, lengths, owners = np.array(texts, np.uint64).ravel(), np.full(120, 90), np.arange(120)
+    index, steps = WordIndex(words, lengths, owners), []
+    extend = index.extend
+    index.extend = lambda *a: steps.append(1) or extend(*a)
+    found = [set() for _ in texts]
+    for q, a, b in zip(*(x.tolist() for x in repeated_intervals(index, words, lengths, owners, 50))):
+        found[q] |= set(range(a, b))
+    assert len(steps) <= 150
+    assert not any(found[:60]) and all(f >= set(range(31, 90)) for f in found[60:])
+
+
 @pytest.fixture(scope="module")
 def passages(spark):
     """Texts that share a common passage, near copies, exact copies and a text that repeats itself."""
