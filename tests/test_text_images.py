@@ -4,6 +4,9 @@ import unicodedata
 
 import numpy as np
 import pytest
+from pyspark.ml import Pipeline
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import IDF, CountVectorizer
 from pyspark.sql import functions as F
 
 from tessera.operators import metrics
@@ -125,3 +128,21 @@ def test_sequences_are_encoded_a_few_at_a_time(spark, monkeypatch):
     batch = text.pa.record_batch({"doc_id": array(range(1000)), "text": array(["ab", None] * 500)})
     out = [r for part in runs[0]([batch]) for r in part.column(2).to_pylist()]
     assert out == [[0, 1], None] * 500 and max(sizes) <= text.ENCODED_ROWS
+
+
+def test_terms_that_share_a_feature_leave_the_model_unchanged(spark, tmp_path):
+    # Made-up documents for the test; one repeats its id, most have terms of their own.
+    words = ["red", "green", "blue", "grey"]
+    rows = [(i // 2 if i < 2 else i, float(i % 3 > 0), [words[i % 4]] * (i % 5 + 1) + [words[i % 3], f"own{i}", f"also{i}", f"also{i}"])
+            for i in range(40)]
+    docs, bags = text.bags_of_words(spark.createDataFrame(rows, "doc_id long, label double, tokens array<string>"), str(tmp_path / "bags"))
+    vocabulary = text.fit_vocabulary(docs, bags, str(tmp_path / "vocabulary"))
+    assert vocabulary.terms.count() == 84 and vocabulary.size == 44
+    vectors = text.to_vectors(docs, bags, vocabulary, str(tmp_path / "vectors"))
+    got = text._p1(text._classifier(0.1).fit(vectors).transform(vectors)).orderBy("row").toPandas()
+    # The same fit with a feature for each term, as MLlib does it.
+    plain = Pipeline(stages=[CountVectorizer(inputCol="tokens", outputCol="counts"), IDF(inputCol="counts", outputCol="features"),
+                             LogisticRegression(regParam=0.1)])
+    data = spark.createDataFrame(rows, "doc_id long, label double, tokens array<string>")
+    want = text._p1(plain.fit(data).transform(data)).toPandas()
+    assert len(got) == 40 and np.allclose(np.sort(got["p1"]), np.sort(want["p1"]), atol=2e-3)
