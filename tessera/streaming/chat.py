@@ -1,7 +1,8 @@
 """Structured Streaming jobs over the chat event log.
 
 A source is the table's own path: one Parquet file, or a folder that part files arrive in.
-Events and pairs go to Spark's own file sink, which stores each batch exactly once. Hourly statistics and
+Events go to Spark's own file sink, which stores each batch exactly once; question-answer pairs are stored
+by batch, and a replay overwrites its own. Hourly statistics and
 the user registry are tables that each batch brings up to date: Spark keeps the running values as state,
 and only partitions with changed rows are written anew. The analytics refresh stores each batch's rows in
 a folder named by the batch id, which a replay overwrites; readers take the latest.
@@ -136,14 +137,15 @@ def hourly_stats_stream(spark: SparkSession, root: str, out_dir: str | None = No
 
 
 def pair_questions(spark: SparkSession, source: str, out_dir: str, files_per_trigger: int = 64) -> StreamingQuery:
-    """Append new and undone pairs to ``out_dir/pairs``."""
-    keep_state_on_disk(spark)
-    return _to_files(pairs.pair_changes(action_stream(spark, source, files_per_trigger)), out_dir, "pairs")
+    """Keep the pairs in ``out_dir/pairs`` current."""
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        pairs.pair_batch(batch, out_dir, batch_id)
+    return _run(action_stream(spark, source, files_per_trigger).writeStream.foreachBatch(handle), f"{out_dir}/_checkpoint_pairs")
 
 
 def current_pairs(spark: SparkSession, out_dir: str) -> DataFrame:
     """The pairs among all events so far."""
-    return pairs.standing_pairs(spark.read.parquet(f"{out_dir}/pairs"))
+    return pairs.standing_pairs(spark, out_dir)
 
 
 def qa_pairs_stream(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:

@@ -1,83 +1,57 @@
 """Question-answer pairs of a chat log that arrives as a stream, late events included.
 
-A question pairs with the answers at its user's next event time. A late event can only move that time
-forward, so a pair that it undoes never comes back. Spark keeps each user's events as state, in periods
-of 30 days. A batch reads only the periods around its own events, and emits the pairs that are new and
-those that are no longer true.
+A question pairs with the answers at its user's next event time, which a late event can move forward. Time
+is cut into periods of 30 days. A batch of events can only change the pairs of its users' own periods, and of
+the last period before each: those are paired anew, as a distributed join that also spreads a very active
+user. Tables hold the events, the pairs of each batch, and which periods each batch paired; readers take a
+period's pairs from the last batch that did so. A repeated batch replaces its own rows.
 """
 
 from __future__ import annotations
 
-import json
-from collections.abc import Iterator
-from itertools import groupby
-from operator import itemgetter
-
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
-
-from tessera.functions.dates import seconds_between, trunc_ntz
-from tessera.plans.chat import classify_actions_df
-
-PERIOD_MICROS = 30 * 86_400 * 1_000_000
-#: An event in the state: time in microseconds, id, kind, and for questions their text and country.
-TIME, ID, KIND, TEXT, COUNTRY = range(5)
-
-_CHANGES = ("user_id long, question_id long, answer_id long, question_micros long, question string, answer_micros long, "
-            "country string, removed boolean")
-
-
-def pairs_of(events: list[list]) -> dict[tuple[int, int], tuple[list, list]]:
-    """(question, answer) of one user's events, by their ids."""
-    moments = [list(same) for _, same in groupby(sorted(events, key=itemgetter(TIME, ID)), key=itemgetter(TIME))]
-    return {(q[ID], a[ID]): (q, a) for now, after in zip(moments, moments[1:])
-            for q in now if q[KIND] == "question" for a in after if a[KIND] == "answer"}
-
-
-class PairKeeper(StatefulProcessor):
-    """Keeps one user's events and emits changes of their pairs."""
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.periods = handle.getMapState("periods", "period long", "events string")
-
-    def handleInputRows(self, key: tuple, rows: Iterator[Row], timerValues) -> Iterator[Row]:
-        fresh: dict[int, list] = {}
-        for r in rows:
-            text = (r.content, r.country) if r.action_type == "question" else ()
-            fresh.setdefault(r.micros // PERIOD_MICROS, []).append([r.micros, r.id, r.action_type, *text])
-        stored = sorted(k for k, in self.periods.keys())
-        first = max((p for p in stored if p < min(fresh)), default=min(fresh))
-        last = min((p for p in stored if p > max(fresh)), default=max(fresh))
-        known = {p: json.loads(self.periods.getValue((p,))[0]) for p in stored if first <= p <= last}
-        before = pairs_of([e for events in known.values() for e in events])
-        for period, events in fresh.items():
-            known.setdefault(period, []).extend(events)
-            self.periods.updateValue((period,), (json.dumps(known[period]),))
-        after = pairs_of([e for events in known.values() for e in events])
-        changes = [(before[ids], True) for ids in before.keys() - after.keys()] + [(after[ids], False) for ids in after.keys() - before.keys()]
-        return iter([Row(user_id=key[0], question_id=q[ID], answer_id=a[ID], question_micros=q[TIME], question=q[TEXT],
-                         answer_micros=a[TIME], country=q[COUNTRY], removed=gone) for (q, a), gone in changes])
-
-    def close(self) -> None:
-        pass
-
-
-def pair_changes(actions: DataFrame) -> DataFrame:
-    """Pairs that appear or vanish as the stream ``actions`` goes on; ``removed`` tells which."""
-    def moment(micros: str) -> Column:
-        return F.timestamp_micros(F.col(micros)).cast("timestamp_ntz")
-
-    events = classify_actions_df(actions).withColumn("micros", F.unix_micros(F.col("timestamp").cast("timestamp"))).drop("timestamp")
-    found = events.groupBy("user_id").transformWithState(PairKeeper(), _CHANGES, "Append", "None")
-    return found.select("user_id", "question_id", "answer_id", moment("question_micros").alias("question_time"), "question",
-                        moment("answer_micros").alias("answer_time"), "country", "removed")
-
 
-def standing_pairs(changes: DataFrame) -> DataFrame:
-    """The pairs that hold after all ``changes``, with their latency."""
-    gone = changes.where("removed").select("question_id", "answer_id")
-    return changes.where("NOT removed").join(gone, ["question_id", "answer_id"], "left_anti").select(
-        "user_id", "question_id", "answer_id", "question_time", "question", "answer_time", "country",
-        seconds_between("question_time", "answer_time").alias("response_time_seconds"),
-        trunc_ntz("hour", "question_time").alias("hour"), trunc_ntz("day", "question_time").alias("day"))
+from tessera.plans.chat import qa_pairs_df
+from tessera.streaming.upsert import path_exists
+
+PERIOD_DAYS = 30
+_SPAN = ["user_id", "period"]
+
+
+def _period(time: str) -> Column:
+    return F.floor(F.unix_date(F.to_date(time)) / PERIOD_DAYS).cast("int")
+
+
+def _touched_spans(fresh: DataFrame, path: str, batch_id: int) -> DataFrame:
+    """Periods of users (user_id, period) to read for the events ``fresh``; ``paired`` marks those to pair anew."""
+    spans = fresh.select(*_SPAN, F.lit(True).alias("touched")).distinct()
+    if path_exists(fresh.sparkSession, f"{path}/spans"):
+        earlier = fresh.sparkSession.read.parquet(f"{path}/spans").where(F.col("batch") < batch_id)
+        earlier = earlier.join(spans.select("user_id").distinct(), "user_id", "left_semi")
+        spans = spans.unionByName(earlier.select(*_SPAN, F.lit(False).alias("touched")))
+    in_time = Window.partitionBy("user_id").orderBy("period")  # a row for each period, not for each event
+    return (spans.groupBy(*_SPAN).agg(F.max("touched").alias("touched"))
+            .withColumn("paired", F.col("touched") | F.lead("touched", 1, False).over(in_time))
+            .withColumn("read", F.col("paired") | F.lag("paired", 1, False).over(in_time))
+            .where("read").select(*_SPAN, "paired"))
+
+
+def pair_batch(batch: DataFrame, path: str, batch_id: int) -> None:
+    """Add a batch of events to the tables below ``path`` and bring the pairs up to date."""
+    spark, part = batch.sparkSession, f"batch={batch_id}"
+    batch.withColumn("period", _period("timestamp")).write.mode("overwrite").parquet(f"{path}/paired_events/{part}")
+    events = spark.read.parquet(f"{path}/paired_events")
+    spans = _touched_spans(events.where(F.col("batch") == batch_id), path, batch_id).persist()
+    periods = [r[0] for r in spans.select("period").distinct().collect()]  # as many as the calendar has
+    near = events.where(F.col("period").isin(periods)).join(spans, _SPAN, "left_semi").drop("period", "batch")
+    found = qa_pairs_df(near).withColumn("period", _period("question_time"))
+    found.join(spans.where("paired"), _SPAN, "left_semi").write.mode("overwrite").parquet(f"{path}/pairs/{part}")
+    spans.write.mode("overwrite").parquet(f"{path}/spans/{part}")  # last: from now on, readers take the new pairs
+    spans.unpersist()
+
+
+def standing_pairs(spark: SparkSession, path: str) -> DataFrame:
+    """The pairs among all events so far, with their latency."""
+    latest = spark.read.parquet(f"{path}/spans").where("paired").groupBy(*_SPAN).agg(F.max("batch").alias("batch"))
+    return spark.read.parquet(f"{path}/pairs").join(latest, [*_SPAN, "batch"], "left_semi").drop("period", "batch")

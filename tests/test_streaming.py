@@ -117,6 +117,22 @@ def test_late_event_removes_pair(spark):
         assert stream.current_pairs(spark, out).count() == pairs
 
 
+def test_late_event_pairs_only_the_periods_around_it_anew(spark):
+    """What a batch costs must not grow with all that a user ever did."""
+    from tessera.sources.tables import SCHEMAS
+    t0 = dt.datetime(2026, 1, 1)
+    src, out = tempfile.mkdtemp(prefix="periods-"), tempfile.mkdtemp(prefix="periods-out-")
+    # Made-up events for the test: a question every 100 days, each answered 50 days later; then a late event.
+    log = [(i, 7, t0 + dt.timedelta(days=50 * i), "answer" if i % 2 else "question: x", "DE") for i in range(8)]
+    late = [(9, 7, t0 + dt.timedelta(days=240), "help", "DE")]
+    for rows, want, paired in ((log, {(0, 1), (2, 3), (4, 5), (6, 7)}, 8), (late, {(0, 1), (2, 3), (6, 7)}, 2)):
+        spark.createDataFrame(rows, SCHEMAS["chat_actions"]).coalesce(1).write.mode("append").parquet(f"{src}/log")
+        stream.pair_questions(spark, f"{src}/log", out).awaitTermination()
+        assert {(r["question_id"], r["answer_id"]) for r in stream.current_pairs(spark, out).collect()} == want
+        spans = spark.read.parquet(f"{out}/spans")
+        assert spans.where("paired").where(F.col("batch") == spans.agg(F.max("batch")).first()[0]).count() == paired
+
+
 def test_freshness_is_polled_until_told_to_stop(spark, odd):
     out, seen, waits = tempfile.mkdtemp(prefix="fresh-"), [], []
     stream.hourly_stats_stream_to(spark, f"{odd}/chat_actions.parquet", out).awaitTermination()
